@@ -83,7 +83,8 @@ def scalar_ordinal(calendar: DataFrame, d, start: str = CALENDAR_START, end: str
 
 def business_days(ord_start: Column, ord_end: Column) -> Column:
     """Business days in `[start, end)`, never below 0; null if either ordinal is null."""
-    return F.greatest(ord_end - ord_start, F.lit(0))
+    # `greatest` skips nulls, so the null case needs its own guard.
+    return F.when(ord_start.isNotNull() & ord_end.isNotNull(), F.greatest(ord_end - ord_start, F.lit(0)))
 
 
 def discount(amount: Column, rate: Column, bdays: Column) -> Column:
