@@ -1,0 +1,22 @@
+"""Size checks before broadcasting a join side."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Per-file header tables stay far below this many rows in practice; past it the
+# join shuffles instead of broadcasting.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged (a shuffle join).
+
+    Counting runs the small side's plan once on the cluster and returns one
+    number to the driver; the side is cached so the join reuses that result
+    (and is recomputed from its lineage if an executor is lost).
+    """
+    df = df.cache()
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -429,3 +429,9 @@ def aging_after_feed(spark, tables_dir) -> DataFrame:
     merged = payment_feed_merged(spark, tables_dir)
     r = _run(spark, tables_dir, as_of=FEED_AGING_AS_OF, tape=merged)
     return aging.aging_by_cohort(r.portfolio, "contract")
+
+
+def default_probability_model(spark, tables_dir) -> DataFrame:
+    """Per-contract probability of reaching over-90 status, from a model fit on most contracts."""
+    from tapewise.operators import model
+    return model.default_probability_model(_run(spark, tables_dir).portfolio)

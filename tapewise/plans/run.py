@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.functions.business_days import business_calendar
 from tapewise.operators import enrich, snapshot
-from tapewise.sources.tables import read_table, read_tape
+from tapewise.sources.tables import read_table, read_tape, spread
 
 # Reporting date used when a caller gives none.
 DEFAULT_AS_OF = "2025-06-16"
@@ -22,16 +22,19 @@ OVER_DAYS = 90
 
 class PortfolioRun:
     def __init__(self, spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, grace_days: int = GRACE_DAYS,
-                 over_days: int = OVER_DAYS, tape: DataFrame | None = None):
+                 over_days: int = OVER_DAYS, tape: DataFrame | None = None,
+                 snapshot_df: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of = as_of
         self.grace_days = grace_days
         self.over_days = over_days
         self._tape = tape
+        self._snapshot = snapshot_df
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        df = read_table(self.spark, self.tables_dir, name)
+        return spread(df) if name in ("tape_lines", "payment_feed") else df
 
     @cached_property
     def tape(self) -> DataFrame:
@@ -47,6 +50,8 @@ class PortfolioRun:
 
     @cached_property
     def snapshot(self) -> DataFrame:
+        if self._snapshot is not None:
+            return self._snapshot
         return snapshot.snapshot(self.enriched, self.calendar, self.as_of, self.grace_days, self.over_days)
 
     @cached_property

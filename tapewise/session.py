@@ -24,12 +24,13 @@ def build_session(master: str | None = None, app_name: str = "tapewise", conf: d
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+    """The shared folder stored outputs and stream checkpoints go below.
 
-    Stored reports, stream checkpoints and lineage cuts go below it.  The folder
-    must be set by the session or the cluster; there is no local fallback.
+    The cluster's checkpoint folder (`spark.checkpoint.dir`) when set, else a
+    folder inside the session's warehouse, which a cluster also keeps on shared
+    storage.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; stored outputs need a shared folder")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tapewise_work"
     return d.rstrip("/")
