@@ -42,7 +42,8 @@ class PortfolioRun:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return business_calendar(self.table("holidays"))
+        # About 9,100 rows, looked up several times per report: built once and kept.
+        return business_calendar(self.table("holidays")).cache()
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -54,10 +55,17 @@ class PortfolioRun:
             return self._snapshot
         return snapshot.snapshot(self.enriched, self.calendar, self.as_of, self.grace_days, self.over_days)
 
+    @cached_property
+    def _selection_source(self) -> DataFrame:
+        """The tape as stored, for the checks whether any row has a product or a cohort."""
+        if self._tape is not None:
+            return self._tape
+        return read_table(self.spark, self.tables_dir, "installments")
+
     @cached_property
     def portfolio(self) -> DataFrame:
         """The default portfolio: every non-null product and cohort, after contract-level flags."""
-        return snapshot.filter_portfolio(self.snapshot, source=self.tape)
+        return snapshot.filter_portfolio(self.snapshot, source=self._selection_source)
 
     def portfolio_with(self, products=None, cohorts=None) -> DataFrame:
-        return snapshot.filter_portfolio(self.snapshot, products, cohorts, source=self.tape)
+        return snapshot.filter_portfolio(self.snapshot, products, cohorts, source=self._selection_source)
