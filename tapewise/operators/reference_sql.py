@@ -42,7 +42,7 @@ def _discount(amount: str, days: str) -> str:
 
 
 # Weekday holidays of the calendar span, the enriched tape and its state at AS_OF.
-BASE = f"""
+_BASE_TEMPLATE = f"""
 hol AS (
   SELECT DISTINCT holiday AS d FROM holidays
   WHERE holiday >= DATE '2010-01-01' AND holiday <= DATE '2034-12-31' AND isodow(holiday) <= 5
@@ -86,6 +86,14 @@ p AS (
     AND (orig_date IS NOT NULL OR NOT EXISTS (SELECT 1 FROM installments WHERE orig_date IS NOT NULL))
 )
 """
+BASE = _BASE_TEMPLATE
+
+
+def base_for(tape_sql: str, as_of: str) -> str:
+    """The base chain over another tape (a query in parentheses) at another date."""
+    return (_BASE_TEMPLATE.replace("FROM installments t", f"FROM ({tape_sql}) t")
+            .replace("FROM installments WHERE", f"FROM ({tape_sql}) src WHERE")
+            .replace(AS_OF, f"DATE '{as_of}'"))
 
 
 def with_base(body: str) -> str:
@@ -472,6 +480,61 @@ SELECT day, is_business_day,
        AND 1 PRECEDING), 0) AS INTEGER) AS ordinal
 FROM f"""
 
+AGING_AFTER_FEED = "WITH " + base_for(PAYMENT_FEED_UPSERT, "2025-12-31").strip() + """
+SELECT cohort, bucket, balance,
+  CASE WHEN sum(balance) OVER (PARTITION BY cohort) <> 0
+       THEN balance * 100.0 / sum(balance) OVER (PARTITION BY cohort) ELSE 0.0 END AS share_pct
+FROM (SELECT cohort, contract_bucket AS bucket, sum(balance) AS balance FROM p GROUP BY cohort, contract_bucket) g"""
+
+
+def _xirr(flows_sql: str, keys: list[str]) -> str:
+    """Bisection XIRR per group of a (keys, offset, amount) flow query, as a recursive CTE."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"f.{c} IS NOT DISTINCT FROM s.{c}" for c in keys)
+    npv = lambda r: (f"(SELECT sum(f.amount / pow(1 + {r}, f.\"offset\" / 365.0)) FROM nz f WHERE {on})")
+    return f"""WITH RECURSIVE fl AS ({flows_sql}),
+nz AS (SELECT * FROM fl WHERE amount <> 0),
+g AS (SELECT {k}, count(*) FILTER (WHERE amount <> 0) AS n, bool_or(amount > 0) FILTER (WHERE amount <> 0) AS pos,
+             bool_or(amount < 0) FILTER (WHERE amount <> 0) AS neg FROM fl GROUP BY {k}),
+ends AS (SELECT s.*, {npv('-0.999')} > 0 AS lo_pos, {npv('1000.0')} > 0 AS hi_pos FROM g s),
+bis AS (
+  SELECT {k}, lo_pos, 0 AS i, -0.999::DOUBLE AS lo, 1000.0::DOUBLE AS hi, 0.0::DOUBLE AS mid, false AS done
+  FROM ends WHERE n > 0 AND pos AND neg
+  UNION ALL
+  SELECT {k}, lo_pos, i + 1, CASE WHEN abs(v) < 1e-5 THEN lo WHEN (v > 0) = lo_pos THEN m ELSE lo END,
+         CASE WHEN abs(v) < 1e-5 THEN hi WHEN (v > 0) = lo_pos THEN hi ELSE m END, m, abs(v) < 1e-5
+  FROM (SELECT s.*, (s.lo + s.hi) / 2 AS m, {npv('(s.lo + s.hi) / 2')} AS v FROM bis s WHERE NOT s.done AND s.i < 100) x
+),
+last AS (SELECT {k}, arg_max(mid, i) AS mid FROM bis GROUP BY {k})
+SELECT {", ".join("e." + c for c in keys)},
+  CASE WHEN e.n = 0 THEN 0.0 WHEN NOT coalesce(e.pos, false) THEN -1.0 WHEN NOT coalesce(e.neg, false) THEN 0.0
+       ELSE l.mid END AS rate,
+  CASE WHEN e.n = 0 THEN 'no_flows' WHEN NOT coalesce(e.pos, false) THEN 'no_inflow'
+       WHEN NOT coalesce(e.neg, false) THEN 'no_outflow' WHEN e.lo_pos = e.hi_pos THEN 'unbracketed' ELSE 'ok' END AS status
+FROM ends e LEFT JOIN last l ON {" AND ".join(f"l.{c} IS NOT DISTINCT FROM e.{c}" for c in keys)}"""
+
+
+COHORT_XIRR = "SELECT cohort, rate * 100.0 AS xirr_pct, status FROM (" + _xirr(COHORT_CASHFLOWS, ["cohort"]) + ") x"
+COHORT_XIRR_PROVISIONED = "SELECT cohort, rate * 100.0 AS xirr_pct, status FROM (" + _xirr(
+    COHORT_CASHFLOWS.replace("WITH tv AS (" + TERMINAL_VALUE_HAIRCUT + ")",
+                             "WITH tv AS (" + TERMINAL_VALUE_PROVISIONED + ")"), ["cohort"]) + ") x"
+
+_CONTRACT_FLOWS = "WITH " + BASE.strip() + f""",
+hd AS (SELECT contract_id, arg_min(orig_date, row_seq) AS o, arg_min(disbursed, row_seq) AS d,
+              sum(residual_pv) AS rpv FROM p WHERE contract_id IS NOT NULL GROUP BY contract_id),
+flows AS (
+  SELECT contract_id, 0 AS "offset", -d AS amount FROM hd
+  UNION ALL
+  SELECT p.contract_id, CAST(greatest(1, p.pay_date - hd.o) AS INTEGER), p.paid FROM p JOIN hd
+    ON p.contract_id = hd.contract_id WHERE p.is_paid AND p.pay_date >= hd.o
+  UNION ALL
+  SELECT contract_id, CAST(greatest(1, {AS_OF} - o) AS INTEGER), rpv FROM hd WHERE o IS NOT NULL)
+SELECT contract_id, "offset", sum(amount) AS amount FROM flows GROUP BY contract_id, "offset\""""
+CONTRACT_XIRR = "WITH x AS (" + _xirr(_CONTRACT_FLOWS, ["contract_id"]) + "), " + BASE.strip() + """,
+hd AS (SELECT contract_id, arg_min(orig_date, row_seq) AS o FROM p WHERE contract_id IS NOT NULL GROUP BY contract_id)
+SELECT hd.contract_id, CAST(date_trunc('month', hd.o) AS DATE) AS cohort, coalesce(x.rate, 0.0) * 100.0 AS xirr_pct,
+  coalesce(x.status, 'no_flows') AS status FROM hd LEFT JOIN x ON x.contract_id = hd.contract_id"""
+
 # Report name -> reference SQL.
 REFERENCE_SQL = {
     "business_day_terms": BUSINESS_DAY_TERMS,
@@ -532,4 +595,8 @@ REFERENCE_SQL = {
     "unmatched_feed_events": UNMATCHED_FEED_EVENTS,
     "late_feed_events": LATE_FEED_EVENTS,
     "build_business_calendar": BUILD_BUSINESS_CALENDAR,
+    "aging_after_feed": AGING_AFTER_FEED,
+    "cohort_xirr": COHORT_XIRR,
+    "cohort_xirr_provisioned": COHORT_XIRR_PROVISIONED,
+    "contract_xirr": CONTRACT_XIRR,
 }
