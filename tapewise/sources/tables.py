@@ -22,10 +22,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input read as fewer partitions than the cluster has cores.
 
-    A small table stored as one or two row groups would otherwise run its map
-    stages on one or two cores.  A large input already has many partitions and
-    is returned unchanged.  The round-robin split does not depend on any key,
-    so a hot key cannot concentrate in one task.
+    A small table stored as a single row group would otherwise run its map
+    stages on one core; worth it for text-heavy inputs such as raw tape lines.
+    A large input already has many partitions and is returned unchanged.  The
+    round-robin split does not depend on any key, so a hot key cannot
+    concentrate in one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
@@ -33,4 +34,4 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_tape(spark: SparkSession, tables_dir: str, name: str = "installments") -> DataFrame:
     """The clean installment tape, in its canonical column order."""
-    return spread(read_table(spark, tables_dir, name).select(*TAPE_COLUMNS))
+    return read_table(spark, tables_dir, name).select(*TAPE_COLUMNS)
