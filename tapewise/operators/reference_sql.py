@@ -535,6 +535,30 @@ hd AS (SELECT contract_id, arg_min(orig_date, row_seq) AS o FROM p WHERE contrac
 SELECT hd.contract_id, CAST(date_trunc('month', hd.o) AS DATE) AS cohort, coalesce(x.rate, 0.0) * 100.0 AS xirr_pct,
   coalesce(x.status, 'no_flows') AS status FROM hd LEFT JOIN x ON x.contract_id = hd.contract_id"""
 
+DAILY_COLLECTIONS = "WITH d AS (" + PAYMENT_FEED_DEDUP + """)
+SELECT pay_date, source, count(*) AS events, sum(amount) AS amount FROM d WHERE event_type = 'paid'
+GROUP BY pay_date, source"""
+
+_STRESS_FLOWS = "WITH " + BASE.strip() + f""",
+sc(haircut_pct) AS (VALUES (0.0), (10.0), (25.0), (50.0)),
+t0 AS (SELECT cohort, min(orig_date) AS t0, sum(residual_pv) AS rpv FROM p GROUP BY cohort),
+firsts AS (SELECT cohort, contract_id, arg_min(orig_date, row_seq) AS o, arg_min(disbursed, row_seq) AS d
+           FROM p GROUP BY cohort, contract_id),
+base AS (
+  SELECT f.cohort, CAST(f.o - t0.t0 AS INTEGER) AS "offset", -f.d AS amount FROM firsts f JOIN t0 ON f.cohort = t0.cohort
+  UNION ALL
+  SELECT p.cohort, CAST(greatest(1, p.pay_date - t0.t0) AS INTEGER), p.paid FROM p JOIN t0 ON p.cohort = t0.cohort
+  WHERE p.is_paid AND p.pay_date >= t0.t0),
+flows AS (
+  SELECT b.cohort, sc.haircut_pct, b."offset", b.amount FROM base b, sc
+  UNION ALL
+  SELECT t0.cohort, sc.haircut_pct, CAST(greatest(1, {AS_OF} - t0.t0) AS INTEGER), t0.rpv * (1 - sc.haircut_pct / 100.0)
+  FROM t0, sc)
+SELECT cohort, haircut_pct, "offset", sum(amount) AS amount FROM flows WHERE "offset" IS NOT NULL
+GROUP BY cohort, haircut_pct, "offset\""""
+HAIRCUT_STRESS_XIRR = "SELECT cohort, haircut_pct, rate * 100.0 AS xirr_pct, status FROM (" + _xirr(
+    _STRESS_FLOWS, ["cohort", "haircut_pct"]) + ") x"
+
 # Report name -> reference SQL.
 REFERENCE_SQL = {
     "business_day_terms": BUSINESS_DAY_TERMS,
@@ -599,4 +623,5 @@ REFERENCE_SQL = {
     "cohort_xirr": COHORT_XIRR,
     "cohort_xirr_provisioned": COHORT_XIRR_PROVISIONED,
     "contract_xirr": CONTRACT_XIRR,
+    "haircut_stress_xirr": HAIRCUT_STRESS_XIRR,
 }
