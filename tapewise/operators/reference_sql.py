@@ -625,3 +625,130 @@ REFERENCE_SQL = {
     "contract_xirr": CONTRACT_XIRR,
     "haircut_stress_xirr": HAIRCUT_STRESS_XIRR,
 }
+
+
+# --- raw tape files -------------------------------------------------------------------------------
+# Fields are extracted with one pattern match per field after prefixing the
+# separator (a different method from the Spark side, which splits on separators
+# followed by an even number of quotes).
+
+
+def _fields(text: str, sep: str) -> str:
+    return (f"CASE WHEN {sep} = ';' THEN regexp_extract_all(';' || {text}, ';(\"(?:[^\"]|\"\")*\"|[^;]*)', 1) "
+            f"ELSE regexp_extract_all(',' || {text}, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1) END")
+
+
+def _unquote(f: str) -> str:
+    return (f"(CASE WHEN length({f}) >= 2 AND starts_with({f}, '\"') AND ends_with({f}, '\"') "
+            f"THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END)")
+
+
+_ALIAS_CASE = ("CASE upper_name WHEN 'CCB_NUMEROCCB' THEN 'ID_CONTRATO' WHEN 'PROPOSTA_ID' THEN 'ID_CONTRATO' "
+               "WHEN 'DATA_AVERBACAO' THEN 'DATA_ORIGINACAO' WHEN 'VALOR_DA_PARCELA' THEN 'FACE_PARCELA' "
+               "WHEN 'TX_JUROS_MES' THEN 'TAXA_CONTRATO' WHEN 'PRINCIPAL_CONTRATO' THEN 'VALOR_DESEMBOLSO' "
+               "ELSE upper_name END")
+
+_LINES_BASE = f"""
+hstat AS (SELECT file_name, min(line_no) AS header_line_no, count(*) FILTER (WHERE text <> '') AS non_empty
+          FROM tape_lines GROUP BY file_name),
+hdr0 AS (
+  SELECT h.file_name, h.header_line_no, h.non_empty, l.text AS raw_header,
+    CASE WHEN starts_with(l.text, chr(65279)) THEN substr(l.text, 2) ELSE l.text END AS header
+  FROM hstat h JOIN tape_lines l ON l.file_name = h.file_name AND l.line_no = h.header_line_no),
+hdr AS (
+  SELECT *, CASE WHEN len({_fields('header', "';'")}) > 1 THEN ';' ELSE ',' END AS separator FROM hdr0),
+hdr2 AS (
+  SELECT *, len({_fields('header', 'separator')}) AS n_columns,
+    non_empty - CASE WHEN raw_header <> '' THEN 1 ELSE 0 END AS n_data_lines FROM hdr),
+hf AS (
+  SELECT file_name, CAST(generate_subscripts(fl, 1) AS INTEGER) AS position, unnest(fl) AS field
+  FROM (SELECT file_name, {_fields('header', 'separator')} AS fl FROM hdr2) x),
+hn0 AS (SELECT file_name, position, {_unquote('field')} AS raw_name FROM hf),
+hn1 AS (SELECT *, upper(regexp_replace(raw_name, '^\\s+|\\s+$', '', 'g')) AS upper_name FROM hn0),
+hn AS (SELECT *, {_ALIAS_CASE} AS name FROM hn1),
+heads AS (SELECT *, position = min(position) OVER (PARTITION BY file_name, name) AS kept FROM hn),
+split AS (
+  SELECT l.line_id, l.file_name, l.line_no, h.n_columns, {_fields('l.text', 'h.separator')} AS fields
+  FROM tape_lines l JOIN hdr2 h ON l.file_name = h.file_name
+  WHERE l.line_no <> h.header_line_no AND l.text <> ''),
+kept AS (SELECT * FROM split WHERE len(fields) <= n_columns)
+"""
+
+
+def _raw(name: str) -> str:
+    pos = f"(SELECT min(position) FROM heads x WHERE x.file_name = k.file_name AND x.name = '{name}' AND x.kept)"
+    f = f"(CASE WHEN {pos} <= len(k.fields) THEN k.fields[{pos}] END)"
+    return _unquote(f)
+
+
+def _amount_sql(raw: str) -> str:
+    s = f"replace(regexp_replace({raw}, '\\s', '', 'g'), '%', '')"
+    lc = f"(CASE WHEN strpos({s}, ',') = 0 THEN 0 ELSE length({s}) - strpos(reverse({s}), ',') + 1 END)"
+    ld = f"(CASE WHEN strpos({s}, '.') = 0 THEN 0 ELSE length({s}) - strpos(reverse({s}), '.') + 1 END)"
+    nc = f"(length({s}) - length(replace({s}, ',', '')))"
+    nd = f"(length({s}) - length(replace({s}, '.', '')))"
+    norm = (f"(CASE WHEN {lc} > 0 AND {ld} > 0 THEN (CASE WHEN {lc} > {ld} THEN replace(replace({s}, '.', ''), ',', '.') "
+            f"ELSE replace({s}, ',', '') END) WHEN {lc} > 0 THEN (CASE WHEN {nc} > 1 THEN replace({s}, ',', '') "
+            f"ELSE replace({s}, ',', '.') END) WHEN {ld} > 0 THEN (CASE WHEN {nd} > 1 THEN replace({s}, '.', '') "
+            f"ELSE {s} END) ELSE {s} END)")
+    num = (f"(CASE WHEN regexp_full_match({norm}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+           f"THEN TRY_CAST({norm} AS DOUBLE) END)")
+    val = f"(CASE WHEN contains({raw}, '%') THEN {num} / 100.0 ELSE {num} END)"
+    return f"coalesce(CASE WHEN isfinite({val}) THEN {val} END, 0.0)"
+
+
+def _date_sql(raw: str) -> str:
+    s = f"regexp_replace({raw}, '^\\s+|\\s+$', '', 'g')"
+    dm = "'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( .*)?$'"
+    ym = "'^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( .*)?$'"
+    iso = (f"(CASE WHEN regexp_matches({s}, {dm}) THEN regexp_extract({s}, {dm}, 3) || '-' || "
+           f"regexp_extract({s}, {dm}, 2) || '-' || regexp_extract({s}, {dm}, 1) "
+           f"WHEN regexp_matches({s}, {ym}) THEN regexp_extract({s}, {ym}, 1) || '-' || "
+           f"regexp_extract({s}, {ym}, 2) || '-' || regexp_extract({s}, {ym}, 3) END)")
+    return f"CAST(try_strptime({iso}, '%Y-%m-%d') AS DATE)"
+
+
+def _inst_sql(raw: str) -> str:
+    d = f"regexp_extract({raw}, '([0-9]+)', 1)"
+    return f"(CASE WHEN {d} <> '' THEN TRY_CAST({d} AS INTEGER) END)"
+
+
+_RAW_HEADER = {"contract_id": "ID_CONTRATO", "installment_no": "NUMERO_PARCELA", "orig_date": "DATA_ORIGINACAO",
+               "due_date": "DATA_VENCIMENTO", "pay_date": "DATA_PAGAMENTO", "face": "FACE_PARCELA",
+               "paid": "VALOR_PAGO", "rate": "TAXA_CONTRATO", "disbursed": "VALOR_DESEMBOLSO",
+               "principal": "PRINCIPAL_PARCELA", "product": "TIPO_PRODUTO", "client_id": "ID_CLIENTE",
+               "sector": "SETOR", "rating": "RATING", "state": "UF_ORIGINACAO"}
+_RAWS = "raws AS (SELECT k.line_id, " + ", ".join(f"{_raw(h)} AS raw_{c}" for c, h in _RAW_HEADER.items()) + \
+    " FROM kept k)"
+
+DETECT_SEPARATOR = "WITH " + _LINES_BASE.strip() + """
+SELECT file_name, separator, CAST(n_columns AS INTEGER) AS n_columns, CAST(n_data_lines AS BIGINT) AS n_data_lines
+FROM hdr2"""
+NORMALIZE_HEADERS = "WITH " + _LINES_BASE.strip() + """
+SELECT file_name, position, raw_name, upper_name, name, kept FROM heads"""
+QUARANTINE_BAD_LINES = "WITH " + _LINES_BASE.strip() + """
+SELECT line_id, file_name, line_no, CAST(len(fields) AS INTEGER) AS n_fields, CAST(n_columns AS INTEGER) AS n_header
+FROM split WHERE len(fields) > n_columns"""
+PARSE_INSTALLMENT_NO = "WITH " + _LINES_BASE.strip() + ",\n" + _RAWS + f"""
+SELECT line_id, raw_installment_no AS raw, {_inst_sql('raw_installment_no')} AS installment_no FROM raws"""
+PARSE_AMOUNTS = "WITH " + _LINES_BASE.strip() + ",\n" + _RAWS + "\n" + "\nUNION ALL\n".join(
+    f"SELECT line_id, '{c}' AS field, raw_{c} AS raw, {_amount_sql('raw_' + c)} AS value FROM raws"
+    for c in ["face", "paid", "rate", "disbursed", "principal"])
+PARSE_DATES = "WITH " + _LINES_BASE.strip() + ",\n" + _RAWS + "\n" + "\nUNION ALL\n".join(
+    f"SELECT line_id, '{c}' AS field, raw_{c} AS raw, {_date_sql('raw_' + c)} AS value FROM raws"
+    for c in ["orig_date", "due_date", "pay_date"])
+INGEST_TAPE_FILES = "WITH " + _LINES_BASE.strip() + ",\n" + _RAWS + "\nSELECT line_id AS row_seq, " + ", ".join(
+    (f"nullif(raw_{c}, '') AS {c}" if c in ("contract_id", "product", "client_id", "sector", "rating", "state") else
+     f"{_inst_sql('raw_' + c)} AS {c}" if c == "installment_no" else
+     f"{_date_sql('raw_' + c)} AS {c}" if c in ("orig_date", "due_date", "pay_date") else
+     f"{_amount_sql('raw_' + c)} AS {c}") for c in _RAW_HEADER) + " FROM raws"
+
+REFERENCE_SQL.update({
+    "detect_separator": DETECT_SEPARATOR,
+    "normalize_headers": NORMALIZE_HEADERS,
+    "quarantine_bad_lines": QUARANTINE_BAD_LINES,
+    "parse_installment_no": PARSE_INSTALLMENT_NO,
+    "parse_amounts": PARSE_AMOUNTS,
+    "parse_dates": PARSE_DATES,
+    "ingest_tape_files": INGEST_TAPE_FILES,
+})

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread an input read as fewer partitions than the cluster has cores.
 
     A small table stored as a single row group would otherwise run its map
@@ -29,7 +29,10 @@ def spread(df: DataFrame) -> DataFrame:
     concentrate in one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    # Hashing a unique key spreads rows evenly without the sort a round-robin split needs.
+    return df.repartition(cores, key) if key else df.repartition(cores)
 
 
 def read_tape(spark: SparkSession, tables_dir: str, name: str = "installments") -> DataFrame:

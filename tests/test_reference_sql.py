@@ -6,7 +6,8 @@ from tapewise.operators.reference_sql import REFERENCE_SQL
 from tapewise.plans import jobs, reports
 from tests.compare import diff, duckdb_views, rows_of_duckdb, rows_of_spark
 
-STORED = {"payment_feed_upsert": jobs.payment_feed_upsert, "unmatched_feed_events": jobs.unmatched_feed_events}
+STORED = {"payment_feed_upsert": jobs.payment_feed_upsert, "unmatched_feed_events": jobs.unmatched_feed_events,
+          "ingest_tape_files": jobs.ingest_tape_files}
 
 # Reports most exposed to nulls, repeated rows and repeated keys.
 ODD_CHECKED = [
