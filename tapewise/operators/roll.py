@@ -1,10 +1,9 @@
 """Roll rates: contract states at past dates and how balances move between buckets.
 
-`contract_snapshots` evaluates every installment at a short, fixed list of
-dates (the same state rules as the daily snapshot, with the date as a column)
-and aggregates per date and contract; the partial aggregate keeps the shuffle
-at contracts x dates.  Transitions pair each contract's consecutive snapshots
-with `lead` over its few rows.
+`contract_snapshots` finds, for each installment, the one date index at which
+its state changes (its payment), sums those changes per contract map-side and
+expands contracts, not installments, over the dates.  Transitions pair each
+contract's consecutive snapshots with `lead` over its few rows.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewise.functions import buckets, state
-from tapewise.schema import BUCKETS, CLOSED_BUCKET
+from tapewise.functions import buckets
+from tapewise.schema import BUCKETS, CLOSED_BUCKET, OPEN_THRESHOLD, SETTLEMENT_TOLERANCE
 
 ROLL_LABELS = [CLOSED_BUCKET] + BUCKETS
 TREND_MEASURES = [
@@ -55,24 +54,70 @@ def month_ends(first, last) -> list[_dt.date]:
     return out
 
 
+def _dates_before(d, sorted_dates) -> F.Column:
+    """Number of `sorted_dates` strictly before `d`, as a binary search of comparisons."""
+    lits = [F.to_date(F.lit(x.isoformat())) for x in sorted_dates]
+
+    def search(lo: int, hi: int):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(lits[mid] < d, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(sorted_dates))
+
+
 def contract_snapshots(portfolio: DataFrame, dates) -> DataFrame:
     """Per date and open contract: worst delay, balance and bucket.
 
     For each date, rows without a due date leave, the state rules run with that
     date, and rows with balance above 0.01 of a non-null contract are kept.
     Columns: snapshot_date, snapshot_idx, contract_id, max_dpd, balance, bucket.
+
+    Rows are not evaluated at every date.  With `k` = the number of dates before
+    a row's payment, the row is unpaid (balance = face) at date indexes below
+    `k` and paid from `k` on, so it changes at most once.  Per contract and `k`
+    the rows are summed map-side; then, over the contract's few distinct `k`,
+    a running sum gives the balance and a suffix (unpaid rows) and prefix (rows
+    still open after payment) minimum give the earliest open due date, whose
+    delay is the contract's worst.  Only contracts x dates are expanded.
     """
     ds = sorted(_to_date(d) for d in dates)
+    n = len(ds)
     arr = F.array(*[F.to_date(F.lit(d.isoformat())) for d in ds])
-    rows = portfolio.where(F.col("due_date").isNotNull() & F.col("contract_id").isNotNull()).select(
-        "contract_id", "pay_date", "due_date", "face", "paid", "curve",
-        F.posexplode(arr).alias("snapshot_idx", "snapshot_date"))
-    st = state.state_columns(F.col("snapshot_date"))
-    rows = rows.select("contract_id", "snapshot_idx", "snapshot_date",
-                       st["balance"].alias("balance"), st["dpd"].alias("dpd"))
-    agg = (rows.where(F.col("balance") > 0.01).groupBy("snapshot_date", "snapshot_idx", "contract_id")
-           .agg(F.max("dpd").alias("max_dpd"), F.sum("balance").alias("balance")))
-    return agg.withColumn("bucket", buckets.bucket(F.col("max_dpd")))
+    rows = portfolio.where(F.col("due_date").isNotNull() & F.col("contract_id").isNotNull())
+    # Index of the first date on or after the payment; n when unpaid through the last date.
+    k = F.when(F.col("pay_date").isNull(), F.lit(n)).otherwise(_dates_before(F.col("pay_date"), ds))
+    settled = F.coalesce(F.col("paid") >= F.col("curve") - SETTLEMENT_TOLERANCE, F.lit(False))
+    after = F.when(settled, F.lit(0.0)).otherwise(F.greatest(F.col("face") - F.col("paid"), F.lit(0.0)))
+    before_open = F.col("face") > OPEN_THRESHOLD
+    after_open = after > OPEN_THRESHOLD
+    c_before = F.when(before_open, F.col("face")).otherwise(F.lit(0.0))
+    c_after = F.when(after_open, after).otherwise(F.lit(0.0))
+    ev = rows.select("contract_id", F.inline(F.array(
+        F.struct(F.lit(0).alias("k"), c_before.alias("d_bal"), F.lit(None).cast("date").alias("due_unpaid"),
+                 F.lit(None).cast("date").alias("due_paid")),
+        F.struct(k.alias("k"), (c_after - c_before).alias("d_bal"),
+                 F.when(before_open, F.col("due_date")).alias("due_unpaid"),
+                 F.when(after_open, F.col("due_date")).alias("due_paid")))))
+    per_k = ev.where(F.col("k") <= n).groupBy("contract_id", "k").agg(
+        F.sum("d_bal").alias("d_bal"), F.min("due_unpaid").alias("due_unpaid"), F.min("due_paid").alias("due_paid"))
+    w = Window.partitionBy("contract_id").orderBy("k")
+    spans = per_k.select(
+        "contract_id", "k",
+        F.lead("k", 1, n).over(w).alias("k_next"),
+        F.sum("d_bal").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("balance"),
+        F.min("due_unpaid").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("min_unpaid"),
+        F.min("due_paid").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("min_paid"),
+    ).where(F.col("k") < n)
+    per_date = spans.select(
+        "contract_id", "balance", F.least("min_unpaid", "min_paid").alias("min_due"),
+        F.explode(F.sequence(F.col("k"), F.col("k_next") - 1)).alias("snapshot_idx"))
+    per_date = per_date.where(F.col("min_due").isNotNull()).withColumn(
+        "snapshot_date", F.element_at(arr, F.col("snapshot_idx") + 1))
+    out = per_date.select("snapshot_date", "snapshot_idx", "contract_id",
+                          F.datediff("snapshot_date", "min_due").alias("max_dpd"), "balance")
+    return out.withColumn("bucket", buckets.bucket(F.col("max_dpd")))
 
 
 def roll_transitions(snapshots: DataFrame, dates) -> DataFrame:
