@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CATEGORICAL = ["product", "rating", "state", "sector"]
+HASHED_FEATURES = 1 << 12
 NUMERIC = ["rate", "log_disbursed", "n_installments", "orig_month"]
 
 
@@ -33,9 +34,7 @@ def contract_features(snapshot: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(F.col("f.disbursed"), F.lit(0.0)), F.lit(0.0))).alias("log_disbursed"),
         F.col("n_installments").cast("double"),
         F.coalesce(F.year("f.orig_date") * 12 + F.month("f.orig_date"), F.lit(0)).cast("double").alias("orig_month"),
-        # Category labels must be non-empty, so missing and empty values share one label.
-        *[F.when(F.coalesce(F.col(f"f.{c}"), F.lit("")) == "", F.lit("(none)")).otherwise(F.col(f"f.{c}")).alias(c)
-          for c in CATEGORICAL])
+        *[F.coalesce(F.col(f"f.{c}"), F.lit("(none)")).alias(c) for c in CATEGORICAL])
 
 
 def is_holdout(key: str = "contract_id", test_share: float = 0.2):
@@ -45,13 +44,18 @@ def is_holdout(key: str = "contract_id", test_share: float = 0.2):
 
 def default_probability_model(snapshot: DataFrame, test_share: float = 0.2, max_iter: int = 30) -> DataFrame:
     """Score every contract: probability of reaching over-90, its label and whether it was held out."""
-    feats = contract_features(snapshot).withColumn("holdout", is_holdout(test_share=test_share))
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
-                        handleInvalid="keep")
-    asm = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(maxIter=max_iter, regParam=0.01, standardization=True)
-    model = Pipeline(stages=idx + [enc, asm, lr]).fit(feats.where(~F.col("holdout")))
+    # One row per contract, read by every fitting pass and by scoring: kept after its first use
+    # (recomputed from its lineage if an executor is lost).
+    feats = contract_features(snapshot).withColumn("holdout", is_holdout(test_share=test_share)).cache()
+    # Categories are hashed into a fixed number of features: no label list is
+    # gathered on the driver, however many distinct (free-text) values there are.
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="cat_vec", numFeatures=HASHED_FEATURES,
+                           categoricalCols=CATEGORICAL)
+    num = VectorAssembler(inputCols=NUMERIC, outputCol="num_raw")
+    scale = StandardScaler(inputCol="num_raw", outputCol="num_vec", withMean=True, withStd=True)
+    asm = VectorAssembler(inputCols=["num_vec", "cat_vec"], outputCol="features")
+    lr = LogisticRegression(maxIter=max_iter, regParam=0.01, standardization=False)
+    model = Pipeline(stages=[hasher, num, scale, asm, lr]).fit(feats.where(~F.col("holdout")))
     scored = model.transform(feats)
     return scored.select("contract_id", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("probability"), "holdout")
