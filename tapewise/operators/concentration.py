@@ -58,3 +58,19 @@ def client_exposure(portfolio: DataFrame) -> DataFrame:
             .groupBy("client_id").agg(F.sum("balance").alias("balance"),
                                       F.count_distinct("contract_id").alias("contracts"),
                                       F.max("contract_bucket_ord").alias("worst_bucket_ord")))
+
+
+def delinquency_by_product(portfolio: DataFrame) -> DataFrame:
+    """Per product: open balance, the part past due, the part over the loss threshold, and shares.
+
+    `overdue` counts open balance with days past due above 0 and `over` the
+    contagion amount (whole contracts with an installment over the threshold).
+    """
+    agg = (portfolio.where(F.col("product").isNotNull()).groupBy("product")
+           .agg(F.sum("balance").alias("balance"),
+                F.coalesce(F.sum(F.when(F.col("dpd") > 0, F.col("balance"))), F.lit(0.0)).alias("overdue"),
+                F.sum("over_amount").alias("over"),
+                F.count_distinct("contract_id").alias("contracts")))
+    pct = lambda c: F.when(F.col("balance") > 0, F.col(c) * 100.0 / F.col("balance")).otherwise(F.lit(0.0))
+    return agg.select("product", "contracts", "balance", "overdue", "over",
+                      pct("overdue").alias("overdue_pct"), pct("over").alias("over_pct"))

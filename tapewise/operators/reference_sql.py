@@ -559,6 +559,14 @@ GROUP BY cohort, haircut_pct, "offset\""""
 HAIRCUT_STRESS_XIRR = "SELECT cohort, haircut_pct, rate * 100.0 AS xirr_pct, status FROM (" + _xirr(
     _STRESS_FLOWS, ["cohort", "haircut_pct"]) + ") x"
 
+DELINQUENCY_BY_PRODUCT = with_base("""
+SELECT product, count(DISTINCT contract_id) AS contracts, sum(balance) AS balance,
+  coalesce(sum(CASE WHEN dpd > 0 THEN balance END), 0.0) AS overdue, sum(over_amount) AS over,
+  CASE WHEN sum(balance) > 0 THEN coalesce(sum(CASE WHEN dpd > 0 THEN balance END), 0.0) * 100.0 / sum(balance)
+       ELSE 0.0 END AS overdue_pct,
+  CASE WHEN sum(balance) > 0 THEN sum(over_amount) * 100.0 / sum(balance) ELSE 0.0 END AS over_pct
+FROM p WHERE product IS NOT NULL GROUP BY product""")
+
 # Report name -> reference SQL.
 REFERENCE_SQL = {
     "business_day_terms": BUSINESS_DAY_TERMS,
@@ -624,6 +632,7 @@ REFERENCE_SQL = {
     "cohort_xirr_provisioned": COHORT_XIRR_PROVISIONED,
     "contract_xirr": CONTRACT_XIRR,
     "haircut_stress_xirr": HAIRCUT_STRESS_XIRR,
+    "delinquency_by_product": DELINQUENCY_BY_PRODUCT,
 }
 
 

@@ -109,14 +109,16 @@ def filter_portfolio(snap: DataFrame, products=None, cohorts=None, source: DataF
     """
     src = snap if source is None else source
     out = snap
+    # Whether any row has a product / a cohort: one scalar subquery for both.
+    present = src.select(F.struct(
+        F.coalesce(F.max(F.col("product").isNotNull()), F.lit(False)).alias("product"),
+        F.coalesce(F.max(F.col("orig_date").isNotNull()), F.lit(False)).alias("cohort"))).scalar()
     if products is None:
-        any_product = src.select(F.coalesce(F.max(F.col("product").isNotNull()), F.lit(False))).scalar()
-        out = out.where(F.col("product").isNotNull() | ~any_product)
+        out = out.where(F.col("product").isNotNull() | ~present["product"])
     elif len(products) > 0:
         out = out.where(F.col("product").isin(list(products)))
     if cohorts is None:
-        any_cohort = src.select(F.coalesce(F.max(F.col("orig_date").isNotNull()), F.lit(False))).scalar()
-        out = out.where(F.col("orig_date").isNotNull() | ~any_cohort)
+        out = out.where(F.col("orig_date").isNotNull() | ~present["cohort"])
     elif len(cohorts) > 0:
         out = out.where(F.col("cohort").isin([as_date(c) for c in cohorts]))
     return out

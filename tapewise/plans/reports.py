@@ -388,6 +388,10 @@ def top_debtors(spark, tables_dir) -> DataFrame:
     return concentration.top_debtors(_run(spark, tables_dir).portfolio)
 
 
+def delinquency_by_product(spark, tables_dir) -> DataFrame:
+    return concentration.delinquency_by_product(_run(spark, tables_dir).portfolio)
+
+
 def client_exposure(spark, tables_dir) -> DataFrame:
     return concentration.client_exposure(_run(spark, tables_dir).portfolio)
 
