@@ -34,7 +34,7 @@ class PortfolioRun:
 
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.tables_dir, name)
-        return spread(df) if name == "tape_lines" else df
+        return spread(df, "line_id") if name == "tape_lines" else df
 
     @cached_property
     def tape(self) -> DataFrame:

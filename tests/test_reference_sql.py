@@ -15,7 +15,8 @@ ODD_CHECKED = [
     "originated_volume", "origination_summary", "payment_default_contract", "default_vs_loss", "cohort_cashflows",
     "portfolio_kpis", "top_debtors", "client_exposure", "contract_snapshots", "roll_transitions", "collection_curve",
     "par_vintage", "tape_quality_report", "duplicate_installments", "payment_feed_latest", "payment_feed_upsert",
-    "unmatched_feed_events", "acquisition_value",
+    "unmatched_feed_events", "acquisition_value", "balance_history", "cohort_xirr", "contract_xirr",
+    "ingest_tape_files", "delinquency_by_product", "aging_after_feed",
 ]
 
 
