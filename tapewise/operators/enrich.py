@@ -51,19 +51,35 @@ def curve_value(face, rate, pay_date, due_date, ord_pay, ord_due):
     return F.when(early, bd.discount(face, rate, bd.business_days(ord_pay, ord_due))).otherwise(face)
 
 
-def enrich(tape: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Tape plus cohort, term_bd, acquisition, curve, and the due-date ordinal `_ord_due_date`."""
-    t = with_ordinals(tape, calendar)
-    term = bd.business_days(F.col("_ord_orig_date"), F.col("_ord_due_date"))
-    return t.select(
+def enrich(tape: DataFrame, calendar: DataFrame, terms: bool = True) -> DataFrame:
+    """Tape plus cohort, curve and the due-date ordinal `_ord_due_date`; with `terms`, also term_bd and acquisition.
+
+    The state on any date needs only the curve; the business-day term and the
+    acquisition value (one more calendar lookup) can be added later with
+    `with_terms`, after filters, by the reports that use them.
+    """
+    t = with_ordinals(tape, calendar, ("due_date", "pay_date"))
+    out = t.select(
         *[F.col(c) for c in tape.columns],
         dates.cohort(F.col("orig_date")).alias("cohort"),
-        term.alias("term_bd"),
-        acquisition_value(F.col("principal"), F.col("face"), F.col("rate"), term).alias("acquisition"),
         curve_value(F.col("face"), F.col("rate"), F.col("pay_date"), F.col("due_date"),
                     F.col("_ord_pay_date"), F.col("_ord_due_date")).alias("curve"),
         F.col("_ord_due_date"),
     )
+    return with_terms(out, calendar) if terms else out
+
+
+def with_terms(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add term_bd (business days from origination to due date) and the acquisition value.
+
+    `df` must carry `_ord_due_date` (see `enrich`).
+    """
+    t = bd.with_ordinal(df, calendar, "orig_date", "_ord_orig_date")
+    term = bd.business_days(F.col("_ord_orig_date"), F.col("_ord_due_date"))
+    return t.withColumns({
+        "term_bd": term,
+        "acquisition": acquisition_value(F.col("principal"), F.col("face"), F.col("rate"), term),
+    }).drop("_ord_orig_date")
 
 
 def business_day_terms(tape: DataFrame, calendar: DataFrame) -> DataFrame:

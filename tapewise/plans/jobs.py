@@ -132,7 +132,7 @@ def cohort_yield_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     out = output_root(spark, root, tables_dir)
     r = PortfolioRun(spark, tables_dir, as_of=as_of)
     path = f"{out}/cohort_yield_report"
-    rep = returns.cohort_yield_report(r.portfolio, as_of, r.table("haircuts"), r.table("provisions"))
+    rep = returns.cohort_yield_report(r.with_terms(r.portfolio), as_of, r.table("haircuts"), r.table("provisions"))
     _write_partition(_for_date(rep, as_of), path, "as_of")
     return _read_date(spark, path, as_of)
 
@@ -168,7 +168,7 @@ def _tab_reports(r: PortfolioRun) -> dict:
     hc, pv = r.table("haircuts"), r.table("provisions")
     dates = roll.roll_dates(a, 6)
     return {
-        "origination_summary": lambda: origination.origination_summary(p),
+        "origination_summary": lambda: origination.origination_summary(r.with_terms(p)),
         "cohort_xirr": lambda: returns.cohort_xirr(p, a, hc),
         "cohort_xirr_provisioned": lambda: returns.cohort_xirr_provisioned(p, a, pv),
         "early_default_rates": lambda: defaults.early_default_rates(p, a),

@@ -95,7 +95,8 @@ def cohort_and_mob(spark, tables_dir) -> DataFrame:
 
 
 def acquisition_value(spark, tables_dir) -> DataFrame:
-    return _run(spark, tables_dir).enriched.select("row_seq", "acquisition")
+    r = _run(spark, tables_dir)
+    return r.with_terms(r.enriched).select("row_seq", "acquisition")
 
 
 def curve_value(spark, tables_dir) -> DataFrame:
@@ -200,11 +201,13 @@ def originated_volume(spark, tables_dir) -> DataFrame:
 
 
 def cohort_volumes(spark, tables_dir) -> DataFrame:
-    return origination.cohort_volumes(_run(spark, tables_dir).portfolio)
+    r = _run(spark, tables_dir)
+    return origination.cohort_volumes(r.with_terms(r.portfolio))
 
 
 def origination_summary(spark, tables_dir) -> DataFrame:
-    return origination.origination_summary(_run(spark, tables_dir).portfolio)
+    r = _run(spark, tables_dir)
+    return origination.origination_summary(r.with_terms(r.portfolio))
 
 
 # --- yield -------------------------------------------------------------------------------------
@@ -258,7 +261,7 @@ def haircut_stress_xirr(spark, tables_dir) -> DataFrame:
 
 def cohort_yield(spark, tables_dir) -> DataFrame:
     r = _run(spark, tables_dir)
-    return returns.cohort_yield_report(r.portfolio, r.as_of, r.table("haircuts"), r.table("provisions"))
+    return returns.cohort_yield_report(r.with_terms(r.portfolio), r.as_of, r.table("haircuts"), r.table("provisions"))
 
 
 # --- early default and loss --------------------------------------------------------------------

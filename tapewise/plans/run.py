@@ -47,7 +47,14 @@ class PortfolioRun:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich.enrich(self.tape, self.calendar)
+        # Without the business-day term: reports that need it add it with `with_terms`.
+        return enrich.enrich(self.tape, self.calendar, terms=False)
+
+    def with_terms(self, df: DataFrame) -> DataFrame:
+        """`df` (from this run) with term_bd and acquisition added."""
+        if "acquisition" in df.columns:
+            return df
+        return enrich.with_terms(df, self.calendar)
 
     @cached_property
     def snapshot(self) -> DataFrame:
