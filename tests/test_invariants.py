@@ -102,3 +102,19 @@ def test_plans_stay_on_the_jvm_and_prune_columns(spark, small_dir):
     plan = reports.exposure_by_state(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     schemas = [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]]
     assert schemas and all(c not in s for s in schemas for c in ("sector", "rating", "client_id"))
+
+
+def test_first_row_semantics_ignore_physical_order(spark, small_dir):
+    from tapewise.operators import origination, returns
+    base = PortfolioRun(spark, small_dir)
+    shuffled_tape = base.tape.orderBy(F.xxhash64("row_seq")).repartition(5)
+    other = PortfolioRun(spark, small_dir, tape=shuffled_tape)
+    a = origination.originated_volume(base.portfolio).first()
+    b = origination.originated_volume(other.portfolio).first()
+    assert (a.originated, a.contracts) == (pytest.approx(b.originated), b.contracts)
+    fa = sorted(returns.cohort_cashflows(base.portfolio, returns.terminal_value_haircut(base.portfolio), base.as_of)
+                .collect())
+    fb = sorted(returns.cohort_cashflows(other.portfolio, returns.terminal_value_haircut(other.portfolio), other.as_of)
+                .collect())
+    assert len(fa) == len(fb)
+    assert all(x.cohort == y.cohort and x.offset == y.offset and x.amount == pytest.approx(y.amount) for x, y in zip(fa, fb))
