@@ -36,3 +36,10 @@ def test_small_tables(spark, small_dir, name):
 @pytest.mark.parametrize("name", ODD_CHECKED)
 def test_odd_tables(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", ["detect_separator", "normalize_headers", "quarantine_bad_lines"])
+def test_mixed_dialect_files(spark, data_root, name):
+    """The largest folder holds tape files in several dialects (separators, header case, aliases, BOM)."""
+    import os
+    _check(spark, os.path.join(data_root, "sf0.1"), name)
