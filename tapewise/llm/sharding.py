@@ -24,7 +24,7 @@ ITEMS = 8192
 SPLIT_ABOVE = 1 / 16
 SPLIT_INTO = 64
 # What a byte, token and row weigh against each other, each as a part of its total.
-IMPORTANCE = (4.0, 1.0, 1.0)
+IMPORTANCE = (64.0, 1.0, 1.0)
 
 
 def pack_vectors(vectors: np.ndarray, shards: int, importance=IMPORTANCE) -> np.ndarray:
