@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tapewise.llm.storage import stored
 
-# A chunk has 512 to 4096 characters and ends at a space between a vowel and b, c or d;
-# text without such a place is cut at 4096 characters, and the rest of a text is a chunk.
-CHUNK = r"[\s\S]{512,4096}?(?<=[aeiou] )(?=[b-d])|[\s\S]{1,4096}"
+# A chunk ends with the first full stop after 512 characters, or after 4096 without
+# one; the rest of a text is a chunk.
+CHUNK = r"(?s).{512}[^.]{0,3584}\.?|.{1,512}"
 
 # White space that is not already one single space.
 RAGGED_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.llm import byte_bpe, exact_dedup, packing, sharding, source_mix
+from tapewise.llm import byte_bpe, exact_dedup, license_scan, packing, secret_scan, sharding, source_mix
 from tapewise.sources.tables import read_table
 
 
@@ -45,3 +45,20 @@ def source_mix_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return (source_mix.words_taken(read_table(spark, tables_dir, "documents"))
             .select("doc_id", "size", "source_size", "target", "taken", "source"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and places of the secrets in each document."""
+    out = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    base = F.filter("secrets", lambda s: s["order"] < len(secret_scan.BASE))
+    return out.select(
+        "doc_id", *[F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in secret_scan.BASE],
+        F.sha2(F.array_join(F.transform(base, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("secrets", place), ",").alias("spans"))
+
+
+def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))

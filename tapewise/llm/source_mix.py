@@ -110,14 +110,15 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
                             n_blocks * MOST_REPEATS).alias("n_slots"))
             .where("n_slots > 0")
             .withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_slots") - 1) / SLOT_RUN))))
-            .repartition("slot_source", "run"))
+            .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slot_source", "run"))
     slots = (runs.withColumn("slot", F.explode(F.sequence(
         F.col("run") * SLOT_RUN, F.least((F.col("run") + 1) * SLOT_RUN, F.col("n_slots")) - 1)))
         .select("slot_source", F.floor(F.col("slot") / F.col("n_blocks")).cast("int").alias("pass"),
                 permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"),
                          F.xxhash64(F.lit(seed), "slot_source")).alias("slot_block"),
                 F.pmod(F.xxhash64(F.lit(seed), "slot_source", "slot"), F.lit(shards)).cast("int").alias("shard")))
-    pieces = (blocks.join(slots, F.col("source").eqNullSafe(F.col("slot_source")) & (block == F.col("slot_block")))
+    # Slots grow with the words although they start from few rows, so they must not be broadcast.
+    pieces = (blocks.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("slot_source")) & (block == F.col("slot_block")))
               .select("doc_id", "shard", "pass", "first_word", "n_words"))
     goal = targets.select(F.col("source").alias("s"), "source_size", "target")
     return sizes.join(goal, F.col("source").eqNullSafe(F.col("s"))).drop("s"), pieces
