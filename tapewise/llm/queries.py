@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.llm import byte_bpe, exact_dedup, license_scan, packing, secret_scan, sharding, source_mix
+from tapewise.llm import byte_bpe, exact_dedup, license_scan, packing, secret_scan, sharding, shingle_join, source_mix
 from tapewise.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices in each document."""
     return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 85 % of their 4-word shingles."""
+    return shingle_join.shingle_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
