@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.llm import byte_bpe, exact_dedup, license_scan, packing, secret_scan, sharding, shingle_join, source_mix
+from tapewise.llm import (byte_bpe, exact_dedup, license_scan, packing, secret_scan, sharding, shingle_join, source_mix,
+                          toxicity, vector_forest)
 from tapewise.sources.tables import read_table
 
 
@@ -67,3 +68,13 @@ def licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by at least 85 % of their 4-word shingles."""
     return shingle_join.shingle_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest vectors of each whose id is divisible by 100."""
+    return vector_forest.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document."""
+    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
