@@ -22,7 +22,7 @@ from tapewise.llm.storage import stored
 CHUNK = r"(?s).{512}[^.]{0,3584}\.?|.{1,512}"
 
 # White space that is not already one single space.
-RAGGED_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+RAGGED_SPACE = r"[\t-\r]\s*| \s+"
 
 IDENTIFIERS = {
     "64 bits": lambda chunk: F.xxhash64(chunk),

@@ -9,12 +9,11 @@ neighbours merge before the votes are counted.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words of lower-case text: letters, digits and everything beyond ASCII.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 
 # Phrases that count wherever their words follow one another.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
@@ -40,7 +39,7 @@ def notice_pairs(spark) -> DataFrame:
     rows = []
     for phrase, notices in ((True, PHRASES), (False, NOTICES)):
         for label, text in notices.items():
-            words = re.findall(WORD, text)
+            words = text.split()
             rows += [(label, phrase, len(words) - 1, i, f"{a} {b}") for i, (a, b) in enumerate(zip(words, words[1:]))]
     return spark.createDataFrame(rows, "label string, phrase boolean, n_pairs int, at int, notice_pair string")
 

@@ -19,8 +19,8 @@ from tapewise.llm.storage import stored
 # Base kinds, in the order that breaks ties, then further ones.
 BASE = {
     "assign": r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
-    "access": r"AKIA[A-Z0-9]+",
-    "hex": r"[0-9a-f]+",
+    "access": r"AKIA[A-Z0-9]{12,}",
+    "hex": r"[0-9a-f]{32,}",
 }
 FURTHER = {
     "github": r"ghp_[A-Za-z0-9]{36}",
@@ -28,8 +28,9 @@ FURTHER = {
     "slack": r"xox[abprs]-[A-Za-z0-9-]{10,}",
 }
 RULES = BASE | FURTHER
-# What a match needs besides its pattern, as a pattern for the matched text.
-LONG_ENOUGH = {"assign": r"[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{8,}$", "access": r"^.{16,}$", "hex": r"^.{32,}$"}
+# What a match needs besides its pattern, as a pattern for the matched text.  A value that is
+# too short still takes its text, so that no other match begins inside it.
+LONG_ENOUGH = {"assign": r"[:=]\x20*[\"']?[A-Za-z0-9+/_.=-]{8,}$"}
 
 GAP = "\0"
 
@@ -79,8 +80,9 @@ def matches(text: Column, kind: str, order: int) -> Column:
     """Places of the rule's matches in `text`: array of (start, order, kind, end) in code points.
 
     The pattern also takes what lies before a match, so that running lengths give the places.
+    \\G ties it to the previous match, so that the rest of a text is searched only once.
     """
-    rule = F.lit(rf"(?s).*?({RULES[kind]})")
+    rule = F.lit(rf"\G(?s:.*?)({RULES[kind]})")
     steps = F.arrays_zip(F.transform(F.regexp_extract_all(text, rule, F.lit(0)), lambda x: F.length(x)).alias("step"),
                          F.regexp_extract_all(text, rule, F.lit(1)).alias("found"))
     empty = F.lit(None).cast("array<struct<start:int,order:int,kind:string,end:int,found:string>>")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tapewise.llm.storage import stored
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S+"
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 BLOCK_WORDS = 128
@@ -142,7 +142,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     passes = (pieces.groupBy("doc_id", "pass")
               .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("stretches"))
               .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("stretches").alias("passes")))
-    words = F.regexp_extract_all(F.col("text"), F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    words = F.regexp_extract_all(F.col("text"), F.lit(rf"{WORD}\s*"), F.lit(0))
     text = F.array_join(F.flatten(F.transform(
         F.col("stretches"), lambda x: F.slice(F.col("words"), (x["first_word"] + 1).cast("int"),
                                               x["n_words"].cast("int")))), "")
