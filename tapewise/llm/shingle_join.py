@@ -103,12 +103,14 @@ def _counter(found: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row of `docs`: doc_id, n_shingles, digest of the set, leads (its min-hashes), rare and sketch.
+    """Per row of `docs`: doc_id, n_shingles, digest of the set, leads (its min-hashes), rare, sketch and common.
 
     `rare` are the set's rarest shingles, so many that any set linked to this one
     holds at least one of them.  All sets rank shingles by the same counters,
     then by hash.  Each bit of the sketch is the parity of the shingles that fall
     to it, so sketches differ in no more bits than their sets in shingles.
+    `common` says how common the rare shingles are: in a group of edited copies,
+    most of all for the text that has the fewest edits of its own.
     """
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
 
@@ -117,24 +119,26 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def row(text):
         found = shingles(text, words)
         if not len(found):
-            return 0, None, [], [], []
-        order = np.lexsort((found, counts.value[_counter(found)]))
+            return 0, None, [], [], [], 0.0
+        known = counts.value[_counter(found)]
+        order = np.lexsort((found, known))
         most_absent = len(found) - -(-percent * len(found) // 100)
         return (len(found), blake2b(found.tobytes(), digest_size=16).digest(),
                 [int((found * f).min()) >> 1 for f in LEADER_FACTORS],
                 found[order[:most_absent + 1]].view(np.int64),
-                np.packbits(np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(np.int64))
+                np.packbits(np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(np.int64),
+                float(known[order[:most_absent + 1]].mean()))
 
     def describe(batches):
         for batch in batches:
             for i in range(0, len(batch), 500):
                 some = batch.iloc[i:i + 500]
-                rows = pd.DataFrame([row(t) for t in some["text"]], columns=["n_shingles", "digest", "leads", "rare", "sketch"])
+                rows = pd.DataFrame([row(t) for t in some["text"]], columns=["n_shingles", "digest", "leads", "rare", "sketch", "common"])
                 yield pd.concat([some["doc_id"].reset_index(drop=True), rows], axis=1)
 
     return docs.select("doc_id", "text").mapInPandas(
         describe, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, digest binary, "
-                  "leads array<long>, rare array<long>, sketch array<long>")
+                  "leads array<long>, rare array<long>, sketch array<long>, common double")
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -171,11 +175,12 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     classes = sets.join(firsts, ["digest", "doc_id"], "left_semi").withColumnRenamed("n_shingles", "n")
     alike = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
-    # A different document leads for each min-hash, so that one odd leader does not keep a group apart.
-    near = classes.select("doc_id", "n", F.posexplode("leads").alias("turn", "lead"))
+    # The least edited copy leads for every other min-hash, and documents chosen by a hash for the rest.
+    near = classes.select("doc_id", "n", "common", F.posexplode("leads").alias("turn", "lead"))
+    first = F.struct(F.when(F.col("turn") % 2 == 0, -F.col("common")), F.xxhash64("doc_id", "turn"),
+                     F.col("doc_id").alias("b"), F.col("n").alias("m"))
     leaders = (near.groupBy("turn", "lead")
-               .agg(F.min(F.struct(F.xxhash64("doc_id", "turn"), F.col("doc_id").alias("b"), F.col("n").alias("m"))).alias("x"),
-                    F.count("*").alias("followers"))
+               .agg(F.min(first).alias("x"), F.count("*").alias("followers"))
                .where("followers > 1").select("turn", "lead", "x.b", "x.m"))
     pairs = (near.join(leaders, ["turn", "lead"]).where((F.col("doc_id") != F.col("b")) & alike(F.col("n"), F.col("m")))
              .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
