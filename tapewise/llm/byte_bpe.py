@@ -56,8 +56,9 @@ class BytePairEncoder:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """`encode` of each text, with the unseen pieces of short texts merged together."""
-        self._learn({p for t in texts if len(t) < PIECE_RUN for p in regex.findall(PATTERN, t)})
-        return [self.encode(t) for t in texts]
+        pieces = [regex.findall(PATTERN, t) if len(t) < PIECE_RUN else None for t in texts]
+        self._learn({p for some in pieces if some for p in some})
+        return [self.encode(t) if some is None else self._encode_pieces(some) for t, some in zip(texts, pieces)]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))

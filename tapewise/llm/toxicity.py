@@ -27,7 +27,7 @@ PATTERNS = (r"[!?]{3}", r"\bshut\s+up\b", r"\b(?:hate|despise)\s+you\b")
 # Characters of a fragment: short ones find parts of words, long ones beginnings and endings.
 FRAGMENTS = (5, 7, 9)
 # The model is fitted on at most so many labelled texts of each label, chosen by a hash of doc_id.
-SAMPLE_PER_LABEL = 4096
+SAMPLE_PER_LABEL = 2048
 MOST_FRAGMENTS = 1024
 # A fragment votes if it is so many times as common in toxic texts and occurs in so many of them.
 LEAST_RATIO = 30.0
