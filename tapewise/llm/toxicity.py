@@ -29,6 +29,8 @@ FRAGMENTS = (5, 7, 9)
 # The model is fitted on at most so many labelled texts of each label, chosen by a hash of doc_id.
 SAMPLE_PER_LABEL = 2048
 MOST_FRAGMENTS = 1024
+# A text without evidence counts as clean, however many of the labels are toxic.
+MOST_TOXIC = 0.2
 # A fragment votes if it is so many times as common in toxic texts and occurs in so many of them.
 LEAST_RATIO = 30.0
 LEAST_TEXTS = 5
@@ -121,6 +123,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
                                 "in_clean": some.map(texts[0].__getitem__)})
 
     n_toxic, n_clean = (sample.where(F.col("toxic") == label).count() for label in (1, 0))
+    share = known.agg((F.sum("toxic") + 1) / (F.count("*") + 20)).first()[0] or 0.05
     ratio = (F.col("in_toxic") + 0.5) / (n_toxic + 1) / ((F.col("in_clean") + 0.5) / (n_clean + 1))
     fragments = [r["fragment"] for r in (
         sample.mapInPandas(count, "fragment string, in_toxic long, in_clean long")
@@ -139,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
     votes = np.zeros((len(fired), voters.count))
     for row, found in zip(votes, fired):
         row[found] = 1
-    return fragments, fit_linear(votes, label_model(votes, (n_toxic + len(LEXICON)) / len(votes)))
+    return fragments, fit_linear(votes, label_model(votes, min(share, MOST_TOXIC)))
 
 
 def in_held_out_fold(doc_id: Column) -> Column:

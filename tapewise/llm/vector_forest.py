@@ -56,7 +56,7 @@ class HashForest:
             low = hashes[:, climbing] >> dropped << dropped
             for tree, found in enumerate(self.sorted):
                 first[tree, climbing] = np.searchsorted(found, low[tree])
-                last[tree, climbing] = np.searchsorted(found, low[tree] + (1 << dropped) - 1, side="right")
+                last[tree, climbing] = np.searchsorted(found, low[tree] | ((1 << dropped) - 1), side="right")
             climbing = climbing[(last - first)[:, climbing].sum(axis=0) < enough]
             if not len(climbing):
                 break
@@ -75,8 +75,9 @@ def _nearest_in_block(base: pd.DataFrame, queries: pd.DataFrame, neighbours: int
     by_entry = np.lexsort((ids, entry.ravel()))
     starts = np.searchsorted(entry.ravel()[by_entry], np.arange(len(distinct) + 1))
     wanted = np.stack(queries["vector"])
-    forest = HashForest(distinct)
-    for query_id, query, found in zip(queries["vec_id"], wanted, forest.candidates(wanted, int(ENOUGH * len(distinct)))):
+    # Each tree finds a vector once at most, so the second part alone gives enough different ones.
+    enough = int(ENOUGH * len(distinct)) + TREES * (neighbours + 1)
+    for query_id, query, found in zip(queries["vec_id"], wanted, HashForest(distinct).candidates(wanted, enough)):
         score = np.sqrt(((distinct[found] - query) ** 2).sum(axis=1))
         near = score <= np.partition(score, min(neighbours, len(score) - 1))[min(neighbours, len(score) - 1)]
         rows = [(s, i) for s, e in zip(score[near], found[near])
