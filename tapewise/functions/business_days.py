@@ -65,10 +65,12 @@ def with_ordinal(df: DataFrame, calendar: DataFrame, date_col: str, out_col: str
                  start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Add `out_col` = business-day ordinal of `date_col` (null for a null date).
 
-    A broadcast lookup of the bounded calendar, so it adds no shuffle.
+    A broadcast lookup of the bounded calendar, so the table itself is not shuffled.
+    Grouping by day tells Spark that days are unique, so a report that does not
+    use the ordinal does without the lookup.
     """
     key = f"_{out_col}_key"
-    cal = calendar.select(F.col("day").alias(key), F.col("holidays_before").alias(f"_{out_col}_hb"))
+    cal = calendar.groupBy(F.col("day").alias(key)).agg(F.max("holidays_before").alias(f"_{out_col}_hb"))
     joined = df.join(F.broadcast(cal), _clamped(F.col(date_col), start, end) == F.col(key), "left")
     return joined.withColumn(out_col, weekdays_before(F.col(date_col)) - F.col(f"_{out_col}_hb")).drop(
         key, f"_{out_col}_hb")

@@ -74,7 +74,7 @@ def unmatched_feed_events(feed: DataFrame, tape: DataFrame) -> DataFrame:
 def late_feed_events(feed: DataFrame, max_lag_days: int = 30) -> DataFrame:
     """Events received more than `max_lag_days` whole days after their payment date (UTC)."""
     ev = payment_feed_dedup(feed).where(F.col("pay_date").isNotNull())
-    secs = F.unix_timestamp("received_at") - F.unix_timestamp(F.to_timestamp(F.col("pay_date")))
+    secs = F.unix_timestamp("received_at") - F.unix_date("pay_date") * F.lit(86400)
     lag = F.floor(secs / 86400).cast("int")
     return ev.select("event_id", "contract_id", "installment_no", "pay_date", "received_at",
                      lag.alias("lag_days")).where(F.col("lag_days") > max_lag_days)

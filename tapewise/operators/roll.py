@@ -29,29 +29,24 @@ def _to_date(d) -> _dt.date:
     return d if isinstance(d, _dt.date) else _dt.date.fromisoformat(str(d))
 
 
-def roll_dates(as_of, months: int = 6) -> list[_dt.date]:
-    """`as_of` and the last day of each of the `months` previous months, ascending."""
-    cur = _to_date(as_of)
-    out = [cur]
-    for _ in range(months):
-        cur = cur.replace(day=1) - _dt.timedelta(days=1)
-        out.append(cur)
-    return sorted(out)
+def _month_end(month: int) -> _dt.date:
+    """Last day of a month counted from year 0 (year * 12 + month - 1)."""
+    return _dt.date((month + 1) // 12, (month + 1) % 12 + 1, 1) - _dt.timedelta(days=1)
+
+
+def _month(d: _dt.date) -> int:
+    return d.year * 12 + d.month - 1
 
 
 def month_ends(first, last) -> list[_dt.date]:
     """Every month-end from the month of `first` to the month of `last`."""
-    d = _to_date(first).replace(day=1)
-    stop = _to_date(last)
-    out = []
-    while True:
-        nxt = (d.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
-        end = nxt - _dt.timedelta(days=1)
-        if end > stop and end.replace(day=1) > stop.replace(day=1):
-            break
-        out.append(end)
-        d = nxt
-    return out
+    return [_month_end(m) for m in range(_month(_to_date(first)), _month(_to_date(last)) + 1)]
+
+
+def roll_dates(as_of, months: int = 6) -> list[_dt.date]:
+    """`as_of` and the last day of each of the `months` previous months, ascending."""
+    month = _month(_to_date(as_of))
+    return [_month_end(m) for m in range(month - months, month)] + [_to_date(as_of)]
 
 
 def _dates_before(d, sorted_dates) -> F.Column:

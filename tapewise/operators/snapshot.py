@@ -42,13 +42,15 @@ def with_contract_flags(df: DataFrame) -> DataFrame:
     """Contagion and the contract's worst delay, over all rows of each contract.
 
     All rows with a null contract id form one contract for contagion; they get
-    no worst delay.
+    no worst delay.  The plain equality lets Spark leave the join out of reports
+    that use none of its columns.
     """
-    per_contract = df.groupBy(F.col("contract_id").alias("_c_id")).agg(
+    key = F.coalesce("contract_id", F.lit("\0"))
+    per_contract = df.groupBy(key.alias("_c_id")).agg(
         F.bool_or("installment_over").alias("_c_over"),
         F.max("dpd").alias("_c_worst"),
     )
-    joined = df.join(per_contract, df["contract_id"].eqNullSafe(per_contract["_c_id"]), "left")
+    joined = df.join(per_contract, key == F.col("_c_id"), "left")
     worst = F.when(F.col("contract_id").isNull(), F.lit(None).cast("int")).otherwise(F.col("_c_worst"))
     is_over = F.coalesce(F.col("_c_over"), F.lit(False)) & ~F.col("settled")
     return joined.withColumns({
