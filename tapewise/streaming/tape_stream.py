@@ -1,18 +1,20 @@
 """Ingest uploaded tape files continuously as they land.
 
 The source is a folder (or glob) of Parquet files of raw tape lines with the
-`tape_lines` schema; a tape file arrives whole inside one landed file, so
-each micro-batch holds complete files and is parsed with its own headers by
+`tape_lines` schema.  The lines of one tape file may lie in several of them and
+arrive in any order: header lines are kept, and lines whose header has not
+landed yet wait for it.  Each line is then parsed once, with its own header, by
 the same code as the batch loader.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapewise.sources import tape_files
-from tapewise.streaming.sinks import read_appended, write_batch
+from tapewise.streaming.sinks import BATCH_COL, read_appended, write_batch
 
 LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -22,6 +24,25 @@ LINES_SCHEMA = T.StructType([
 ])
 
 
+def _with_headers(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """The lines that can be parsed now, each file's header among them.
+
+    Keeps new headers in `<out>/headers` and the other lines in `<out>/waiting`.
+    A repeated batch reads only what earlier batches kept.
+    """
+    spark = batch.sparkSession
+    headers = batch.where("line_no = 1").dropDuplicates(["file_name"])
+    lines = batch.where("line_no > 1")
+    write_batch(headers, f"{out}/headers", batch_id)
+    if batch_id > 0:
+        kept = spark.read.schema(LINES_SCHEMA).parquet(f"{out}/headers")
+        headers = kept.where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL).dropDuplicates(["file_name"])
+        lines = lines.union(spark.read.schema(LINES_SCHEMA).parquet(f"{out}/waiting/{BATCH_COL}={batch_id - 1}"))
+    write_batch(lines.join(headers, "file_name", "left_anti").select(batch.columns), f"{out}/waiting", batch_id)
+    return (lines.join(headers, "file_name", "left_semi")
+            .union(headers.join(lines, "file_name", "left_semi")).select(batch.columns))
+
+
 def start_tape_stream(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1,
                       available_now: bool = True):
     """Start the ingest stream: clean rows to `<out>/tape`, over-long lines to `<out>/quarantine`."""
@@ -29,8 +50,9 @@ def start_tape_stream(spark: SparkSession, source: str, out: str, checkpoint: st
              .parquet(source))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(tape_files.quarantine_bad_lines(batch), f"{out}/quarantine", batch_id)
-        write_batch(tape_files.ingest_tape_lines(batch), f"{out}/tape", batch_id)
+        ready = _with_headers(batch, batch_id, out)
+        write_batch(tape_files.quarantine_bad_lines(ready), f"{out}/quarantine", batch_id)
+        write_batch(tape_files.ingest_tape_lines(ready), f"{out}/tape", batch_id)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -29,25 +29,16 @@ def _same(a, b):
 
 
 def test_tape_stream_restart(spark, small_dir, tmp_path):
-    lines = read_table(spark, small_dir, "tape_lines")
-    # Several files landing one after another: the table's files, plus a second copy renamed.
-    renamed = lines.select((F.col("line_id") + 10_000_000).alias("line_id"),
-                           F.concat(F.lit("copy_"), "file_name").alias("file_name"), "line_no", "text")
-    both = lines.unionByName(renamed)
-    landing = str(tmp_path / "landing")
-    parts = _land(both, landing, "file_name", 2)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    # First run sees only the first landed file, then stops.
-    q = tape_stream.start_tape_stream(spark, parts[0], out, ck)
-    q.awaitTermination()
-    first = tape_stream.ingested_tape(spark, out).count()
-    assert first > 0
-    # The restart reads the whole landing folder under a new checkpoint-compatible source path.
-    q = tape_stream.start_tape_stream(spark, f"{landing}/part*", str(tmp_path / "out2"), str(tmp_path / "ck2"))
-    q.awaitTermination()
-    q = tape_stream.start_tape_stream(spark, f"{landing}/part*", str(tmp_path / "out2"), str(tmp_path / "ck2"))
-    q.awaitTermination()
-    _same(tape_stream.ingested_tape(spark, str(tmp_path / "out2")), tape_files.ingest_tape_lines(both))
+    # Each tape file's lines lie in three parts, and its header lands with the second one.
+    lines = read_table(spark, small_dir, "tape_lines").withColumn("part", (F.col("line_no") % 3).cast("int"))
+    landing, out, ck = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+    counts = []
+    for part in (2, 1, 0):
+        lines.where(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{landing}/part{part}")
+        tape_stream.start_tape_stream(spark, f"{landing}/part*", out, ck).awaitTermination()
+        counts.append(tape_stream.ingested_tape(spark, out).count())
+    assert counts[0] == 0 < counts[1] < counts[2]
+    _same(tape_stream.ingested_tape(spark, out), tape_files.ingest_tape_lines(lines.drop("part")))
 
 
 def test_feed_state_stream_restart(spark, small_dir, tmp_path):
