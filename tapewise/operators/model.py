@@ -5,6 +5,7 @@ origination month and number of installments, plus product, rating, state and
 sector.  A logistic regression (Spark ML, trained with distributed gradient
 aggregation) is fit on contracts whose hash falls in the training share and
 scored on all, so held-out contracts measure how well the ranking generalises.
+Contracts too young to have been over 90 days late have no label and are scored only.
 """
 
 from __future__ import annotations
@@ -22,12 +23,19 @@ HASHED_FEATURES = 1 << 12
 NUMERIC = ["rate", "log_disbursed", "n_installments", "orig_month"]
 
 
-def contract_features(snapshot: DataFrame) -> DataFrame:
-    """Per contract: terms at origination, borrower attributes and the over-90 label."""
+def contract_features(snapshot: DataFrame, over_days: int = 90) -> DataFrame:
+    """Per contract: terms at origination, borrower attributes and the label.
+
+    The label is 1 if an installment ever was over `over_days` late, paid since
+    or not, and null while no installment is old enough for that.
+    """
     first = F.struct("rate", "disbursed", "orig_date", "product", "rating", "state", "sector")
+    paid_late = F.col("is_paid") & (F.datediff("pay_date", "due_date") > over_days)
+    old_enough = F.datediff("snapshot_date", "due_date") > over_days
     per = (snapshot.where(F.col("contract_id").isNotNull()).groupBy("contract_id")
            .agg(F.min_by(first, "row_seq").alias("f"), F.count(F.lit(1)).alias("n_installments"),
-                F.max(F.col("contract_over").cast("int")).alias("label")))
+                F.when(F.bool_or(F.col("contract_over") | F.coalesce(paid_late, F.lit(False))), 1)
+                .when(F.bool_or(old_enough), 0).alias("label")))
     return per.select(
         "contract_id", F.col("label").cast("double").alias("label"),
         F.coalesce(F.col("f.rate"), F.lit(0.0)).alias("rate"),
@@ -55,7 +63,8 @@ def default_probability_model(snapshot: DataFrame, test_share: float = 0.2, max_
     scale = StandardScaler(inputCol="num_raw", outputCol="num_vec", withMean=True, withStd=True)
     asm = VectorAssembler(inputCols=["num_vec", "cat_vec"], outputCol="features")
     lr = LogisticRegression(maxIter=max_iter, regParam=0.01, standardization=False)
-    model = Pipeline(stages=[hasher, num, scale, asm, lr]).fit(feats.where(~F.col("holdout")))
+    model = Pipeline(stages=[hasher, num, scale, asm, lr]).fit(
+        feats.where(~F.col("holdout") & F.col("label").isNotNull()))
     scored = model.transform(feats)
     return scored.select("contract_id", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("probability"), "holdout")
@@ -64,4 +73,4 @@ def default_probability_model(snapshot: DataFrame, test_share: float = 0.2, max_
 def holdout_auc(scored: DataFrame) -> float:
     """Area under the ROC curve on held-out contracts."""
     ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label")
-    return ev.evaluate(scored.where("holdout").select(F.col("probability"), F.col("label").cast("double")))
+    return ev.evaluate(scored.where("holdout and label is not null").select(F.col("probability"), F.col("label").cast("double")))

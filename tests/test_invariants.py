@@ -92,6 +92,18 @@ def test_model_ranks_held_out_contracts(spark, small_dir):
     assert holdout_auc(scored) > 0.55
 
 
+def test_default_labels_count_late_payments_and_leave_young_contracts_out(spark):
+    from tapewise.operators.model import contract_features
+    rows = [("paid late", "2024-01-10", "2024-06-01"), ("paid on time", "2024-01-10", "2024-01-10"),
+            ("young", "2025-06-01", None)]
+    snap = spark.createDataFrame(rows, "contract_id string, due string, pay string").selectExpr(
+        "contract_id", "date(due) due_date", "date(pay) pay_date", "pay is not null is_paid", "false contract_over",
+        "date('2025-06-16') snapshot_date", "1L row_seq", "0.02D rate", "100D disbursed", "date('2023-12-01') orig_date",
+        "'A' product", "'A' rating", "'SP' state", "'x' sector")
+    labels = {r.contract_id: r.label for r in contract_features(snap).collect()}
+    assert labels == {"paid late": 1, "paid on time": 0, "young": None}
+
+
 def test_plans_stay_on_the_jvm_and_prune_columns(spark, small_dir):
     for name in ["aging_by_cohort", "par_vintage", "cohort_xirr", "roll_transitions", "ingest_tape_files"]:
         fn = getattr(reports, name, None)
