@@ -36,13 +36,17 @@ def payment_default(portfolio: DataFrame, as_of, n: int = 1, view: str = "instal
     return _early_default(portfolio, as_of, [n], view).where(F.col("installment_no") == n).drop("installment_no")
 
 
+def _weighed(portfolio: DataFrame, view: str) -> tuple[DataFrame, F.Column, F.Column]:
+    """The portfolio with each row's base and its defaulted amount under the view."""
+    if view == "contract":
+        return (with_contract_face(portfolio), F.col("contract_face"),
+                F.when(F.col("is_default"), F.col("contract_face")))
+    return portfolio, F.col("face"), F.when(F.col("is_default"), F.col("balance")).otherwise(F.lit(0.0))
+
+
 def _early_default(portfolio: DataFrame, as_of, numbers, view: str) -> DataFrame:
-    src = with_contract_face(portfolio) if view == "contract" else portfolio
+    src, base, bad = _weighed(portfolio, view)
     rows = _due_installments(src, as_of, numbers)
-    if view == "contract":
-        base, bad = F.col("contract_face"), F.when(F.col("is_default"), F.col("contract_face"))
-    else:
-        base, bad = F.col("face"), F.when(F.col("is_default"), F.col("balance")).otherwise(F.lit(0.0))
     agg = rows.groupBy("cohort", "installment_no").agg(
         F.coalesce(F.sum(base), F.lit(0.0)).alias("base"), F.coalesce(F.sum(bad), F.lit(0.0)).alias("defaulted"))
     return agg.select("cohort", "installment_no", "base", "defaulted", _pct("defaulted", "base").alias("pct"))
@@ -69,19 +73,20 @@ def over_loss_diluted(portfolio: DataFrame) -> DataFrame:
     return agg.select("cohort", "over", "face_total", _pct("over", "face_total").alias("pct"))
 
 
-def default_vs_loss(portfolio: DataFrame, as_of, over_days: int = 90) -> DataFrame:
-    """FPD next to matured and diluted loss with numerators and denominators.
+def default_vs_loss(portfolio: DataFrame, as_of, over_days: int = 90, view: str = "installment") -> DataFrame:
+    """FPD (under the view of `payment_default`) next to matured and diluted loss with numerators and denominators.
 
     Rows are the FPD cohorts; when there are none, the matured-loss cohorts
     with FPD 0.  One conditional aggregate computes all three measures.
     """
+    portfolio, base, bad = _weighed(portfolio, view)
     a = as_date(as_of)
     first_due = (F.col("installment_no") == 1) & (F.col("due_date") <= a)
     matured = F.datediff(a, F.col("due_date")) >= over_days
     agg = portfolio.groupBy("cohort").agg(
         F.count(F.when(first_due, 1)).alias("_n_fpd"),
-        F.sum(F.when(first_due, F.col("face"))).alias("_fpd_base"),
-        F.sum(F.when(first_due & F.col("is_default"), F.col("balance")).when(first_due, 0.0)).alias("_fpd_bad"),
+        F.coalesce(F.sum(F.when(first_due, base)), F.lit(0.0)).alias("_fpd_base"),
+        F.coalesce(F.sum(F.when(first_due, bad)), F.lit(0.0)).alias("_fpd_bad"),
         F.count(F.when(matured, 1)).alias("_n_mat"),
         F.sum(F.when(matured, F.col("over_amount"))).alias("matured_over"),
         F.sum(F.when(matured, F.col("face"))).alias("matured_face"),

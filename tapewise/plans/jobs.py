@@ -4,13 +4,17 @@ Outputs go below a root folder (by default `<spark.checkpoint.dir>/tapewise`).
 Per-date outputs are Parquet tables partitioned by `as_of` (or
 `snapshot_date`) and written with dynamic partition overwrite, so a rerun
 replaces that date only.  `risk_report_refresh` writes the snapshot once, builds
-every report from the written table (cutting the lineage) and skips reports
-already committed, so a stopped run resumes where it stopped.
+every report from the written table (cutting the lineage) and keeps each run in
+its own folder; a stopped run resumes where it stopped.
+
+Jobs with `**settings` take those of `PortfolioRun`: grace_days, over_days,
+products and cohorts.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ from tapewise.operators.snapshot import SNAPSHOT_COLUMNS
 from tapewise.plans.run import DEFAULT_AS_OF, PortfolioRun
 from tapewise.session import work_dir
 from tapewise.sources import tape_files
+from tapewise.sources.tables import table_path
 
 
 def output_root(spark: SparkSession, root: str | None = None, tables_dir: str | None = None) -> str:
@@ -48,6 +53,14 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _version(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A digest of the tables' file names, sizes and modification times; their contents are not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(tables_dir, name) for name in names]))
+    total = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha1(str(total).encode()).hexdigest()[:12]
+
+
 def _for_date(df: DataFrame, as_of) -> DataFrame:
     return df.withColumn("as_of", as_date(as_of))
 
@@ -84,10 +97,11 @@ def enrich_tape(spark: SparkSession, tables_dir: str, root: str | None = None) -
     return spark.read.parquet(f"{out}/enriched_tape")
 
 
-def portfolio_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+def portfolio_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None,
+                       **settings) -> DataFrame:
     """Daily entry job: store the state of every installment for one date, partitioned by snapshot_date."""
     out = output_root(spark, root, tables_dir)
-    r = PortfolioRun(spark, tables_dir, as_of=as_of)
+    r = PortfolioRun(spark, tables_dir, as_of=as_of, **settings)
     _write_partition(r.snapshot.select(*SNAPSHOT_COLUMNS), f"{out}/portfolio_snapshot", "snapshot_date")
     return _read_date(spark, f"{out}/portfolio_snapshot", as_of, "snapshot_date").select(
         as_date(as_of).alias("snapshot_date"), *SNAPSHOT_COLUMNS[1:])
@@ -95,10 +109,11 @@ def portfolio_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 # --- tab reports -------------------------------------------------------------------------------
 
-def aging_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+def aging_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None,
+                 **settings) -> DataFrame:
     """Write the aging long table and both matrices for one date; returns the long table."""
     out = output_root(spark, root, tables_dir)
-    r = PortfolioRun(spark, tables_dir, as_of=as_of)
+    r = PortfolioRun(spark, tables_dir, as_of=as_of, **settings)
     long_path = f"{out}/aging_report/aging_by_cohort"
     _write_partition(_for_date(aging.aging_by_cohort(r.portfolio), as_of), long_path, "as_of")
     written = _read_date(spark, long_path, as_of)
@@ -110,10 +125,10 @@ def aging_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root
 
 
 def roll_rate_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, months: int = 6,
-                     root: str | None = None) -> DataFrame:
+                     root: str | None = None, **settings) -> DataFrame:
     """Write contract snapshots, transitions, trend and latest matrix for one date; returns transitions."""
     out = output_root(spark, root, tables_dir)
-    r = PortfolioRun(spark, tables_dir, as_of=as_of)
+    r = PortfolioRun(spark, tables_dir, as_of=as_of, **settings)
     dates = roll.roll_dates(as_of, months)
     snap_path = f"{out}/roll_rate_report/contract_snapshots"
     _write_partition(_for_date(roll.contract_snapshots(r.portfolio, dates), as_of), snap_path, "as_of")
@@ -142,12 +157,15 @@ def cohort_yield_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
 def payment_feed_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge the de-duplicated feed into the tape and write the updated tape; quarantine unmatched events.
 
-    The merge only replaces pay_date and paid from the latest state of each
-    fed installment, so running it again on its own output changes nothing.
+    The events of every feed are kept, so the tape holds the latest state over
+    all feeds merged so far, in whatever order they come.  Merging a feed again
+    changes nothing.
     """
     out = output_root(spark, root, tables_dir)
     r = PortfolioRun(spark, tables_dir)
-    fd = r.table("payment_feed")
+    new = r.table("payment_feed")
+    _write(new, f"{out}/feed_events/feed={_version(spark, tables_dir, 'payment_feed')}")
+    fd = spark.read.schema(new.schema).parquet(f"{out}/feed_events")
     _write(feed.unmatched_feed_events(fd, r.tape), f"{out}/unmatched_feed_events")
     _write(feed.payment_feed_upsert(r.tape, feed.payment_feed_latest(fd)), f"{out}/tape_with_feed")
     return spark.read.parquet(f"{out}/tape_with_feed")
@@ -186,19 +204,24 @@ def _tab_reports(r: PortfolioRun) -> dict:
     }
 
 
-def risk_report_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+def risk_report_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None,
+                        **settings) -> DataFrame:
     """Rebuild the snapshot and every report tab for one date, resuming after a stop.
 
-    The full snapshot is written first; reports read the written table.  A
-    report whose output is already committed for this date is not rebuilt.
-    Returns one row per report: name, path and row count of its stored table.
+    The full snapshot is written first; reports read the written table.  Every
+    run has its own folder, which its manifest completes.  A run without one was
+    stopped: the next run with the same input files and settings builds only
+    what it lacks.  Returns the manifest, one row per report: name, path and row
+    count of its stored table.
     """
-    out = f"{output_root(spark, root, tables_dir)}/risk_reports/as_of={as_date_text(as_of)}"
-    base = PortfolioRun(spark, tables_dir, as_of=as_of)
+    version = _version(spark, tables_dir, "installments", "holidays", "haircuts", "provisions")
+    key = hashlib.sha1(repr((version, sorted(settings.items()))).encode()).hexdigest()[:12]
+    runs = f"{output_root(spark, root, tables_dir)}/risk_reports/as_of={as_of}/{key}"
+    out = next(f"{runs}/{n}" for n in count(1) if not _committed(spark, f"{runs}/{n}/manifest"))
     snap_path = f"{out}/snapshot"
     if not _committed(spark, snap_path):
-        _write(base.snapshot, snap_path)
-    run = PortfolioRun(spark, tables_dir, as_of=as_of, snapshot_df=spark.read.parquet(snap_path))
+        _write(PortfolioRun(spark, tables_dir, as_of=as_of, **settings).snapshot, snap_path)
+    run = PortfolioRun(spark, tables_dir, as_of=as_of, snapshot_df=spark.read.parquet(snap_path), **settings)
     manifest = None
     for name, build in _tab_reports(run).items():
         path = f"{out}/{name}"
@@ -207,8 +230,5 @@ def risk_report_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "rows")
         manifest = counted if manifest is None else manifest.unionByName(counted)
-    return manifest
-
-
-def as_date_text(as_of) -> str:
-    return str(as_of)
+    _write(manifest.coalesce(1), f"{out}/manifest")
+    return spark.read.parquet(f"{out}/manifest")

@@ -22,13 +22,15 @@ OVER_DAYS = 90
 
 class PortfolioRun:
     def __init__(self, spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, grace_days: int = GRACE_DAYS,
-                 over_days: int = OVER_DAYS, tape: DataFrame | None = None,
+                 over_days: int = OVER_DAYS, products=None, cohorts=None, tape: DataFrame | None = None,
                  snapshot_df: DataFrame | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of = as_of
         self.grace_days = grace_days
         self.over_days = over_days
+        self.products = products
+        self.cohorts = cohorts
         self._tape = tape
         self._snapshot = snapshot_df
 
@@ -71,8 +73,8 @@ class PortfolioRun:
 
     @cached_property
     def portfolio(self) -> DataFrame:
-        """The default portfolio: every non-null product and cohort, after contract-level flags."""
-        return snapshot.filter_portfolio(self.snapshot, source=self._selection_source)
+        """The run's products and cohorts (by default every non-null one), after contract-level flags."""
+        return self.portfolio_with(self.products, self.cohorts)
 
     def portfolio_with(self, products=None, cohorts=None) -> DataFrame:
         return snapshot.filter_portfolio(self.snapshot, products, cohorts, source=self._selection_source)

@@ -26,11 +26,16 @@ def build_session(master: str | None = None, app_name: str = "tapewise", conf: d
 def work_dir(spark: SparkSession) -> str:
     """The shared folder stored outputs and stream checkpoints go below.
 
-    The cluster's checkpoint folder (`spark.checkpoint.dir`) when set, else a
-    folder inside the session's warehouse, which a cluster also keeps on shared
-    storage.
+    This is the cluster's checkpoint folder: `spark.checkpoint.dir`, or the
+    folder given to `setCheckpointDir`.  Without one, a session on a single
+    machine uses a folder inside its warehouse, and a cluster raises an error.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and (own := spark.sparkContext.getCheckpointDir()):
+        # Spark makes a new folder for each session inside the one it was given.
+        d = own.rstrip("/").rsplit("/", 1)[0]
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tapewise_work"
     return d.rstrip("/")

@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapewise.operators import feed
 from tapewise.plans import jobs
-from tapewise.sources.tables import read_tape
+from tapewise.sources.tables import read_table, read_tape
 
 
 def test_snapshot_replaces_only_its_date(spark, small_dir, tmp_path):
@@ -28,12 +29,50 @@ def test_feed_merge_is_idempotent(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "m" / "unmatched_feed_events")).count() >= 0
 
 
-def test_refresh_resumes_without_rebuilding(spark, small_dir, tmp_path):
-    root = str(tmp_path / "r")
-    first = {r.report: r.rows for r in jobs.risk_report_refresh(spark, small_dir, root=root).collect()}
-    assert len(first) == 15 and all(n >= 0 for n in first.values())
-    second = {r.report: r.rows for r in jobs.risk_report_refresh(spark, small_dir, root=root).collect()}
-    assert second == first
+def _copy_tables(spark, tables_dir, target, tape):
+    for name in ("holidays", "haircuts", "provisions"):
+        read_table(spark, tables_dir, name).write.parquet(f"{target}/{name}.parquet")
+    tape.write.parquet(f"{target}/installments.parquet")
+
+
+def test_refresh_resumes_a_stopped_run_and_rebuilds_for_a_changed_tape(spark, small_dir, tmp_path, monkeypatch):
+    root, tables = str(tmp_path / "r"), str(tmp_path / "tables")
+    tape = read_tape(spark, small_dir).where("row_seq % 4 = 0")
+    _copy_tables(spark, small_dir, tables, tape)
+    names = ["portfolio_kpis", "top_debtors", "exposure_by_state"]
+    all_reports, built = jobs._tab_reports, []
+
+    def few_reports(run, fails=None):
+        def build(name, report):
+            if name == fails:
+                raise RuntimeError("stopped")
+            built.append(name)
+            return report()
+        reports = all_reports(run)
+        return {name: lambda name=name: build(name, reports[name]) for name in names}
+
+    monkeypatch.setattr(jobs, "_tab_reports", lambda run: few_reports(run, fails="top_debtors"))
+    with pytest.raises(RuntimeError):
+        jobs.risk_report_refresh(spark, tables, root=root)
+    monkeypatch.setattr(jobs, "_tab_reports", few_reports)
+    first = {r.report: r.path for r in jobs.risk_report_refresh(spark, tables, root=root).collect()}
+    assert built == names and list(first) == names
+
+    tape.withColumn("face", F.col("face") * 2).write.mode("append").parquet(f"{tables}/installments.parquet")
+    second = {r.report: r.path for r in jobs.risk_report_refresh(spark, tables, root=root).collect()}
+    assert built == names * 2
+    assert spark.read.parquet(first["portfolio_kpis"]).first() != spark.read.parquet(second["portfolio_kpis"]).first()
+
+
+def test_feeds_merge_one_after_another(spark, small_dir, tmp_path):
+    root, tables = str(tmp_path / "m"), str(tmp_path / "tables")
+    read_tape(spark, small_dir).write.parquet(f"{tables}/installments.parquet")
+    events = read_table(spark, small_dir, "payment_feed")
+    for part in (1, 0):
+        events.where(F.col("event_id") % 2 == part).write.mode("overwrite").parquet(f"{tables}/payment_feed.parquet")
+        merged = jobs.payment_feed_upsert(spark, tables, root=root)
+    want = feed.payment_feed_upsert(read_tape(spark, small_dir), feed.payment_feed_latest(events))
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
 
 
 def test_aging_report_writes_matrices(spark, small_dir, tmp_path):
