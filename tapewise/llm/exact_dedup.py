@@ -76,5 +76,9 @@ def exact_copies(docs: DataFrame, identifiers: dict = IDENTIFIERS) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """`docs` without the documents that `exact_copies` does not keep; all columns stay."""
-    dropped = stored(exact_copies(docs).where("not kept").select("doc_id").distinct(), "copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = stored(exact_copies(docs).where("not kept")
+                     .select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_sha256")).distinct(), "copies")
+    # An id may be missing or stand for several texts, so the text counts too.
+    is_dropped = (F.col("doc_id").eqNullSafe(F.col("dropped_id"))
+                  & (F.sha2(normalised(F.col("text")), 256) == F.col("dropped_sha256")))
+    return docs.join(dropped, is_dropped, "left_anti")
