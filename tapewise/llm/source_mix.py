@@ -73,14 +73,15 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
                  seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """(documents, pieces) of the mix.
 
-    documents: doc_id, size, source, source_size, target, one row for each of `docs`.
-    pieces: doc_id, shard, pass, first_word, n_words, one row for each stretch of a
+    documents: doc_id, text_hash, size, source, source_size, target, one row for each of `docs`.
+    pieces: doc_id, text_hash, shard, pass, first_word, n_words, one row for each stretch of a
     document that the mix takes; words count from 0, passes over a source from 0.
 
-    A null text has no words, a null source is a source of its own, repeated
-    doc_ids each have their own words but report them together.
+    A null text has no words and a null source is a source of its own.  Texts that
+    share a doc_id, or have none, are told apart by text_hash; rows that repeat
+    both each have their own words but report them together.
     """
-    sizes = stored(docs.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"))
+    sizes = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"))
                    .fillna(0, "size"), "sizes")
     targets = stored(source_targets(sizes), "targets")
 
@@ -90,7 +91,7 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
     parts = (placed.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
              .select(F.col("source").alias("s"), F.col("part").alias("p"),
                      F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("part_start")))
-    within = (Window.partitionBy("source", "part").orderBy("doc_id", "size")
+    within = (Window.partitionBy("source", "part").orderBy("doc_id", "text_hash")
               .rowsBetween(Window.unboundedPreceding, 0))
     streams = (placed.withColumn("end", F.sum("size").over(within))
                .join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
@@ -100,7 +101,7 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
     first_in_block = F.greatest(F.col("start"), block * block_words)
     blocks = (streams.withColumn("block", F.explode(F.sequence(
         F.floor(F.col("start") / block_words), F.floor(last / block_words))))
-        .select("doc_id", F.col("source"), "block", (first_in_block - F.col("start")).alias("first_word"),
+        .select("doc_id", "text_hash", F.col("source"), "block", (first_in_block - F.col("start")).alias("first_word"),
                 (F.least(last + 1, (block + 1) * block_words) - first_in_block).alias("n_words")))
 
     n_blocks = F.ceil(F.col("source_size") / block_words)
@@ -119,7 +120,7 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
                 F.pmod(F.xxhash64(F.lit(seed), "slot_source", "slot"), F.lit(shards)).cast("int").alias("shard")))
     # Slots grow with the words although they start from few rows, so they must not be broadcast.
     pieces = (blocks.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("slot_source")) & (block == F.col("slot_block")))
-              .select("doc_id", "shard", "pass", "first_word", "n_words"))
+              .select("doc_id", "text_hash", "shard", "pass", "first_word", "n_words"))
     goal = targets.select(F.col("source").alias("s"), "source_size", "target")
     return sizes.join(goal, F.col("source").eqNullSafe(F.col("s"))).drop("s"), pieces
 
@@ -127,8 +128,9 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
 def words_taken(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, size, source, source_size, target and `taken`, the words the mix takes of it."""
     documents, pieces = mixed_blocks(docs)
-    taken = pieces.groupBy(F.col("doc_id").alias("id")).agg(F.sum("n_words").alias("taken"))
-    return (documents.join(taken, F.col("doc_id") == F.col("id"), "left").drop("id").fillna(0, "taken"))
+    taken = pieces.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.sum("n_words").alias("taken"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    return documents.join(taken, same, "left").drop("id", "hash", "text_hash").fillna(0, "taken")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -139,14 +141,14 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     takes are gone.  White space stays with the word before it.
     """
     _, pieces = mixed_blocks(docs)
-    passes = (pieces.groupBy("doc_id", "pass")
+    passes = (pieces.groupBy("doc_id", "text_hash", "pass")
               .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("stretches"))
-              .groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("stretches").alias("passes")))
+              .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list("stretches").alias("passes")))
     words = F.regexp_extract_all(F.col("text"), F.lit(rf"{WORD}\s*"), F.lit(0))
     text = F.array_join(F.flatten(F.transform(
         F.col("stretches"), lambda x: F.slice(F.col("words"), (x["first_word"] + 1).cast("int"),
                                               x["n_words"].cast("int")))), "")
     rest = [c for c in docs.columns if c != "text"]
-    return (docs.join(passes, F.col("doc_id") == F.col("id"))
+    return (docs.join(passes, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash")))
             .select(*rest, words.alias("words"), F.explode("passes").alias("stretches"))
             .select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns]))
