@@ -1,10 +1,9 @@
 """Mixing sources to target weights in blocks of words.
 
 The words of each source form one long stream, cut into blocks of fixed length.
-A source's target says how many blocks it gives.  Each of these slots falls to
-an output shard at random, which makes the source's counts per shard one
-multinomial draw.  A pseudorandom permutation of the source's block numbers
-maps slots to blocks: a source asked for less than it has gives a random part
+A source's target says how many blocks it gives, a fixed number and not a random
+draw, so small sources meet their targets too.  A pseudorandom permutation of the
+source's block numbers maps these slots to blocks: a source asked for less than it has gives a random part
 of itself, one asked for more repeats whole passes first.
 """
 
@@ -19,7 +18,6 @@ WORD = r"\S+"
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 BLOCK_WORDS = 128
-SHARDS = 64
 # Each source's stream is laid out in so many parts, so that no task orders a whole source.
 STREAM_PARTS = 1024
 # Slots are generated in runs of this many.
@@ -69,12 +67,11 @@ def permuted(index: Column, size: Column, key: Column, rounds: int = SHUFFLE_ROU
     return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index, swap_or_not)
 
 
-def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS,
-                 seed: int = 0) -> tuple[DataFrame, DataFrame]:
+def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """(documents, pieces) of the mix.
 
     documents: doc_id, text_hash, size, source, source_size, target, one row for each of `docs`.
-    pieces: doc_id, text_hash, shard, pass, first_word, n_words, one row for each stretch of a
+    pieces: doc_id, text_hash, pass, first_word, n_words, one row for each stretch of a
     document that the mix takes; words count from 0, passes over a source from 0.
 
     A null text has no words and a null source is a source of its own.  Texts that
@@ -116,11 +113,10 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
         F.col("run") * SLOT_RUN, F.least((F.col("run") + 1) * SLOT_RUN, F.col("n_slots")) - 1)))
         .select("slot_source", F.floor(F.col("slot") / F.col("n_blocks")).cast("int").alias("pass"),
                 permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"),
-                         F.xxhash64(F.lit(seed), "slot_source")).alias("slot_block"),
-                F.pmod(F.xxhash64(F.lit(seed), "slot_source", "slot"), F.lit(shards)).cast("int").alias("shard")))
+                         F.xxhash64(F.lit(seed), "slot_source")).alias("slot_block")))
     # Slots grow with the words although they start from few rows, so they must not be broadcast.
     pieces = (blocks.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("slot_source")) & (block == F.col("slot_block")))
-              .select("doc_id", "text_hash", "shard", "pass", "first_word", "n_words"))
+              .select("doc_id", "text_hash", "pass", "first_word", "n_words"))
     goal = targets.select(F.col("source").alias("s"), "source_size", "target")
     return sizes.join(goal, F.col("source").eqNullSafe(F.col("s"))).drop("s"), pieces
 
