@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.llm import (byte_bpe, exact_dedup, license_scan, packing, secret_scan, sharding, shingle_join, source_mix,
-                          toxicity, vector_forest)
+from tapewise.llm import (byte_bpe, chat_format, exact_dedup, license_scan, packing, periodic_runs, secret_scan, sharding,
+                          shingle_join, source_divergence, source_mix, toxicity, vector_forest)
+from tapewise.llm.storage import stored
 from tapewise.sources.tables import read_table
 
 
@@ -78,3 +79,26 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of each document."""
     return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def source_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources of a language lie apart, and the terms typical of each source."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of what a trainer reads in the examples of each conversation."""
+    transcript = stored(chat_format.transcripts(conversations), "transcripts")
+    return chat_format.conversations_read_back(transcript, chat_format.chat_examples(transcript))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, its longest one, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (periodic_runs.periodic_runs(docs)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", (-F.col("longest.col2")).alias("start"), F.col("longest.length").alias("length"),
+                    (-F.col("longest.col3")).alias("period"), F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
