@@ -29,6 +29,8 @@ FRAGMENTS = (5, 7, 9)
 # The model is fitted on at most so many labelled texts of each label, chosen by a hash of doc_id.
 SAMPLE_PER_LABEL = 4096
 MOST_FRAGMENTS = 1024
+# A task hands its fragment counts on when it holds so many, whatever the number and length of its texts.
+COUNTS_HELD = 400_000
 # A text without evidence counts as clean, however many of the labels are toxic.
 MOST_TOXIC = 0.2
 # A fragment votes if it is so many times as common in toxic texts and occurs in so many of them.
@@ -110,17 +112,25 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
     ids = F.broadcast(docs.sparkSession.createDataFrame(ids, known.schema))
     sample = docs.select("doc_id", "text").join(ids, "doc_id").select("text", "toxic")
 
+    def emptied(texts):
+        found = list(texts[0].keys() | texts[1].keys())
+        for i in range(0, len(found), 100_000):
+            some = pd.Series(found[i:i + 100_000], dtype=object)
+            yield pd.DataFrame({"fragment": some, "in_toxic": some.map(texts[1].__getitem__),
+                                "in_clean": some.map(texts[0].__getitem__)})
+        for counts in texts:
+            counts.clear()
+
     def count(batches):
         texts = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 text = f" {text or ''} ".lower()
-                texts[toxic].update({text[i:i + n] for n in FRAGMENTS for i in range(len(text) - n + 1)})
-        found = sorted(texts[0].keys() | texts[1].keys())
-        for i in range(0, len(found), 100_000):
-            some = pd.Series(found[i:i + 100_000], dtype=object)
-            yield pd.DataFrame({"fragment": some, "in_toxic": some.map(texts[1].__getitem__),
-                                "in_clean": some.map(texts[0].__getitem__)})
+                for n in FRAGMENTS:
+                    texts[toxic].update({text[i:i + n] for i in range(len(text) - n + 1)})
+                if len(texts[0]) + len(texts[1]) >= COUNTS_HELD:
+                    yield from emptied(texts)
+        yield from emptied(texts)
 
     n_toxic, n_clean = (sample.where(F.col("toxic") == label).count() for label in (1, 0))
     share = known.agg((F.sum("toxic") + 1) / (F.count("*") + 20)).first()[0] or 0.05
