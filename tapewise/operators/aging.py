@@ -28,6 +28,12 @@ def aging_by_cohort(portfolio: DataFrame, view: str = "contract") -> DataFrame:
                       .otherwise(F.lit(0.0)).alias("share_pct"))
 
 
+def aging_totals(portfolio: DataFrame) -> DataFrame:
+    """Rows, balance and amount over the loss threshold per contract bucket."""
+    return portfolio.groupBy(F.col("contract_bucket").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("balance").alias("balance"), F.sum("over_amount").alias("over_amount"))
+
+
 def aging_matrix(aging: DataFrame) -> DataFrame:
     """Cohort x bucket balances in bucket order, gaps as 0, `unknown` left out, plus a row total."""
     wide = aging.groupBy("cohort").pivot("bucket", BUCKETS).agg(F.sum("balance")).fillna(0.0, subset=BUCKETS)

@@ -45,6 +45,11 @@ def acquisition_value(principal, face, rate, term_bd):
     return F.when(finite, raw).otherwise(F.lit(0.0))
 
 
+def absent(df: DataFrame, *columns: str) -> bool:
+    """Whether the tape was delivered without one of `columns`; a column of nulls is not absent."""
+    return not set(columns) <= set(df.columns)
+
+
 def curve_value(face, rate, pay_date, due_date, ord_pay, ord_due):
     """Face discounted to the payment date for a payment before the due date, else face."""
     early = pay_date.isNotNull() & due_date.isNotNull() & (pay_date < due_date)
@@ -57,14 +62,18 @@ def enrich(tape: DataFrame, calendar: DataFrame, terms: bool = True) -> DataFram
     The state on any date needs only the curve; the business-day term and the
     acquisition value (one more calendar lookup) can be added later with
     `with_terms`, after filters, by the reports that use them.
+
+    A tape may lack date columns: without orig_date there is no cohort, and
+    without due_date or pay_date no payment is early, so that the curve is face.
     """
-    t = with_ordinals(tape, calendar, ("due_date", "pay_date"))
+    t = with_ordinals(tape, calendar, [c for c in ("due_date", "pay_date") if c in tape.columns])
+    curve = F.col("face") if absent(tape, "due_date", "pay_date") else curve_value(
+        F.col("face"), F.col("rate"), F.col("pay_date"), F.col("due_date"), F.col("_ord_pay_date"), F.col("_ord_due_date"))
     out = t.select(
         *[F.col(c) for c in tape.columns],
-        dates.cohort(F.col("orig_date")).alias("cohort"),
-        curve_value(F.col("face"), F.col("rate"), F.col("pay_date"), F.col("due_date"),
-                    F.col("_ord_pay_date"), F.col("_ord_due_date")).alias("curve"),
-        F.col("_ord_due_date"),
+        (F.lit(None).cast("date") if absent(tape, "orig_date") else dates.cohort(F.col("orig_date"))).alias("cohort"),
+        curve.alias("curve"),
+        F.lit(None).cast("int").alias("_ord_due_date") if absent(tape, "due_date") else F.col("_ord_due_date"),
     )
     return with_terms(out, calendar) if terms else out
 

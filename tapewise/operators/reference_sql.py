@@ -9,6 +9,8 @@ every month.  Tests run both and compare.
 
 from __future__ import annotations
 
+from tapewise.schema import TAPE_COLUMNS
+
 AS_OF = "DATE '2025-06-16'"
 
 
@@ -690,7 +692,7 @@ def _raw(name: str) -> str:
     return _unquote(f)
 
 
-def _amount_sql(raw: str) -> str:
+def _number_sql(raw: str) -> str:
     s = f"replace(regexp_replace({raw}, '\\s', '', 'g'), '%', '')"
     lc = f"(CASE WHEN strpos({s}, ',') = 0 THEN 0 ELSE length({s}) - strpos(reverse({s}), ',') + 1 END)"
     ld = f"(CASE WHEN strpos({s}, '.') = 0 THEN 0 ELSE length({s}) - strpos(reverse({s}), '.') + 1 END)"
@@ -703,13 +705,17 @@ def _amount_sql(raw: str) -> str:
     num = (f"(CASE WHEN regexp_full_match({norm}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
            f"THEN TRY_CAST({norm} AS DOUBLE) END)")
     val = f"(CASE WHEN contains({raw}, '%') THEN {num} / 100.0 ELSE {num} END)"
-    return f"coalesce(CASE WHEN isfinite({val}) THEN {val} END, 0.0)"
+    return f"(CASE WHEN isfinite({val}) THEN {val} END)"
+
+
+def _amount_sql(raw: str) -> str:
+    return f"coalesce({_number_sql(raw)}, 0.0)"
 
 
 def _date_sql(raw: str) -> str:
     s = f"regexp_replace({raw}, '^\\s+|\\s+$', '', 'g')"
     dm = "'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})( .*)?$'"
-    ym = "'^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( .*)?$'"
+    ym = "'^([0-9]{4})-([0-9]{2})-([0-9]{2})( .*)?$'"
     iso = (f"(CASE WHEN regexp_matches({s}, {dm}) THEN regexp_extract({s}, {dm}, 3) || '-' || "
            f"regexp_extract({s}, {dm}, 2) || '-' || regexp_extract({s}, {dm}, 1) "
            f"WHEN regexp_matches({s}, {ym}) THEN regexp_extract({s}, {ym}, 1) || '-' || "
@@ -761,3 +767,108 @@ REFERENCE_SQL.update({
     "parse_dates": PARSE_DATES,
     "ingest_tape_files": INGEST_TAPE_FILES,
 })
+
+
+# --- balances over time ---------------------------------------------------------------------------
+
+def _balance_at(d: str) -> str:
+    """Balance of a row of `e` or `p` on a date."""
+    paid = f"coalesce(pay_date <= {d}, false)"
+    amount = f"(CASE WHEN {paid} THEN paid ELSE 0.0 END)"
+    return (f"(CASE WHEN {paid} AND coalesce({amount} >= curve - 0.05, false) THEN 0.0 "
+            f"ELSE greatest(face - {amount}, 0.0) END)")
+
+
+def _since_origination(value: str, d: str) -> str:
+    return f"(CASE WHEN coalesce(orig_date > {d}, false) THEN 0.0 ELSE {value} END)"
+
+
+_PAID_AT = "(CASE WHEN coalesce(pay_date <= {d}, false) THEN paid ELSE 0.0 END)"
+BALANCE_MOVEMENT = with_base(f"""
+SELECT from_date, to_date, sum(o) AS opening, sum(n) AS originated, sum(c) AS collected,
+  sum(CASE WHEN cl - o - n + c > 0 THEN cl - o - n + c ELSE 0.0 END) AS fines,
+  sum(CASE WHEN cl - o - n + c < 0 THEN -(cl - o - n + c) ELSE 0.0 END) AS discounts, sum(cl) AS closing
+FROM (
+  SELECT from_date, to_date, {_since_origination(_balance_at('from_date'), 'from_date')} AS o,
+    {_since_origination(_balance_at('to_date'), 'to_date')} AS cl,
+    CASE WHEN orig_date > from_date AND orig_date <= to_date THEN face ELSE 0.0 END AS n,
+    {_since_origination(_PAID_AT.format(d='to_date'), 'to_date')}
+      - {_since_origination(_PAID_AT.format(d='from_date'), 'from_date')} AS c
+  FROM p, (VALUES (DATE '2024-12-31', DATE '2025-01-31'), (DATE '2025-01-31', DATE '2025-02-28'),
+    (DATE '2025-02-28', DATE '2025-03-31'), (DATE '2025-03-31', DATE '2025-04-30'),
+    (DATE '2025-04-30', DATE '2025-05-31'), (DATE '2025-05-31', {AS_OF})) v(from_date, to_date)) x
+GROUP BY from_date, to_date""")
+
+# The whole state a year earlier comes from the base chain at that date.
+_YEAR_BEFORE = "DATE '2024-06-16'"
+PROVISION_BACKTEST = "SELECT b.contract_bucket, start_balance, lost, " \
+    "CASE WHEN start_balance <> 0 THEN 100.0 * lost / start_balance ELSE 0.0 END AS loss_pct, " \
+    "coalesce(v.provision_pct, 100.0) AS provision_pct, " \
+    "lost - start_balance * coalesce(v.provision_pct, 100.0) / 100.0 AS shortfall FROM (" \
+    "SELECT a.contract_bucket, sum(a.balance) AS start_balance, sum(z.over_amount) AS lost FROM (" + \
+    with_base("SELECT * FROM p").replace(AS_OF, _YEAR_BEFORE) + ") a JOIN (" + with_base("SELECT row_seq, over_amount FROM p") + \
+    f") z ON a.row_seq = z.row_seq WHERE a.orig_date <= {_YEAR_BEFORE} GROUP BY a.contract_bucket) b " \
+    "LEFT JOIN provisions v ON v.bucket = b.contract_bucket"
+
+CASH_FORECAST = with_base(f"""
+SELECT CAST(date_trunc('month', due_date) AS DATE) AS month, sum(balance) AS scheduled,
+  sum(balance * (1 - coalesce(v.provision_pct, 100.0) / 100.0)) AS expected,
+  sum(residual_pv * (1 - coalesce(v.provision_pct, 100.0) / 100.0)) AS expected_pv
+FROM p LEFT JOIN provisions v ON v.bucket = p.contract_bucket
+WHERE is_open AND due_date > {AS_OF} GROUP BY 1""")
+
+# --- uploads and curation -------------------------------------------------------------------------
+
+_FILLED = "regexp_matches(coalesce({0}, ''), '\\S')"
+_lost = lambda columns, value: " + ".join(
+    f"CAST({_FILLED.format('raw_' + c)} AND {value('raw_' + c)} IS NULL AS INTEGER)" for c in columns)
+UPLOAD_RECONCILIATION = "WITH " + _LINES_BASE.strip() + ",\n" + _RAWS + f""",
+loaded AS (
+  SELECT k.file_name, count(*) AS n, sum({_lost(["face", "paid", "rate", "disbursed", "principal"], _number_sql)}) AS amounts,
+    sum({_lost(["orig_date", "due_date", "pay_date"], _date_sql)}) AS dates, sum({_lost(["installment_no"], _inst_sql)}) AS numbers,
+    sum({_amount_sql('raw_face')}) AS face_total, sum({_amount_sql('raw_paid')}) AS paid_total
+  FROM raws JOIN kept k ON k.line_id = raws.line_id GROUP BY k.file_name)
+SELECT l.file_name, count(*) AS lines,
+  count(*) FILTER (WHERE text = '' AND line_no <> h.header_line_no) AS empty_lines,
+  (SELECT count(*) FROM split s WHERE s.file_name = l.file_name AND len(s.fields) > s.n_columns) AS dropped_lines,
+  coalesce(any_value(n), 0) AS loaded_lines, coalesce(any_value(amounts), 0) AS lost_amounts,
+  coalesce(any_value(dates), 0) AS lost_dates, coalesce(any_value(numbers), 0) AS lost_numbers,
+  coalesce(any_value(face_total), 0.0) AS face_total, coalesce(any_value(paid_total), 0.0) AS paid_total
+FROM tape_lines l JOIN hdr2 h ON h.file_name = l.file_name LEFT JOIN loaded d ON d.file_name = l.file_name
+GROUP BY l.file_name"""
+
+_TRIM = "regexp_replace({0}, '^\\s+|\\s+$', '', 'g')"
+CURATED_TAPE = f"""
+WITH clean AS (
+  SELECT * REPLACE (upper({_TRIM.format('product')}) AS product, {_TRIM.format('client_id')} AS client_id,
+    nfc_normalize({_TRIM.format('sector')}) AS sector) FROM installments),
+firsts AS (
+  SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY {', '.join(TAPE_COLUMNS[1:])} ORDER BY row_seq) = 1)
+SELECT * FROM firsts
+QUALIFY contract_id IS NULL OR installment_no IS NULL
+  OR row_seq = max(row_seq) OVER (PARTITION BY contract_id, installment_no)"""
+
+# Early default against loss for payroll and vehicle loans of 2023 and 2024, in the contract view.
+_CONSUMER_BASE = (_BASE_TEMPLATE.replace("coalesce(dpd > 15, false)", "coalesce(dpd > 30, false)")
+                  .replace("coalesce(dpd > 90, false)", "coalesce(dpd > 60, false)"))
+CONSUMER_RISK_RUN = "WITH " + _CONSUMER_BASE.strip() + f""",
+q AS (SELECT *, sum(face) OVER (PARTITION BY contract_id) AS contract_face FROM s
+      WHERE product IN ('PAYROLL', 'VEHICLE') AND cohort BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'),
+f AS (SELECT cohort, sum(CASE WHEN contract_id IS NOT NULL THEN contract_face END) AS base,
+        sum(CASE WHEN is_default AND contract_id IS NOT NULL THEN contract_face END) AS bad
+      FROM q WHERE installment_no = 1 AND due_date <= {AS_OF} GROUP BY cohort),
+m AS (SELECT cohort, sum(over_amount) AS o, sum(face) AS f FROM q WHERE {AS_OF} - due_date >= 60 GROUP BY cohort),
+d AS (SELECT cohort, sum(over_amount) AS o, sum(face) AS f FROM q GROUP BY cohort)
+SELECT f.cohort, CASE WHEN base > 0 THEN coalesce(bad, 0) * 100.0 / base ELSE 0.0 END AS fpd_pct,
+  m.o AS matured_over, m.f AS matured_face, CASE WHEN m.f > 0 THEN m.o * 100.0 / m.f WHEN m.f IS NOT NULL THEN 0.0 END AS matured_pct,
+  d.o AS diluted_over, d.f AS diluted_face, CASE WHEN d.f > 0 THEN d.o * 100.0 / d.f ELSE 0.0 END AS diluted_pct
+FROM f LEFT JOIN m ON m.cohort = f.cohort JOIN d ON d.cohort = f.cohort"""
+
+REFERENCE_SQL.update({
+    "balance_movement": BALANCE_MOVEMENT,
+    "provision_backtest": PROVISION_BACKTEST,
+    "cash_forecast": CASH_FORECAST,
+    "upload_reconciliation": UPLOAD_RECONCILIATION,
+    "curated_tape": CURATED_TAPE,
+    "consumer_risk_run": CONSUMER_RISK_RUN,
+})

@@ -29,7 +29,7 @@ def terminal_value_haircut(portfolio: DataFrame, haircuts: DataFrame | None = No
                       (F.col("residual_pv_total") * (1 - F.col("haircut_pct") / 100.0)).alias("terminal_value"))
 
 
-def _provision_rate(portfolio: DataFrame, provisions: DataFrame | None) -> DataFrame:
+def with_provision_rate(portfolio: DataFrame, provisions: DataFrame | None) -> DataFrame:
     """Add `provision_pct` for each row's contract bucket; 100 for unknown or unlisted buckets."""
     if provisions is None:
         from tapewise.schema import DEFAULT_PROVISIONS
@@ -47,7 +47,7 @@ def _provision_rate(portfolio: DataFrame, provisions: DataFrame | None) -> DataF
 
 def terminal_value_provisioned(portfolio: DataFrame, provisions: DataFrame | None = None) -> DataFrame:
     """Per cohort: remaining book, its provision by contract bucket and the expected recovery."""
-    rows = _provision_rate(portfolio, provisions)
+    rows = with_provision_rate(portfolio, provisions)
     agg = rows.groupBy("cohort").agg(
         F.sum("residual_pv").alias("residual_pv_total"),
         F.sum(F.col("residual_pv") * F.col("provision_pct") / 100.0).alias("provision"))
@@ -57,7 +57,7 @@ def terminal_value_provisioned(portfolio: DataFrame, provisions: DataFrame | Non
 
 def provision_audit(portfolio: DataFrame, provisions: DataFrame | None = None) -> DataFrame:
     """Per cohort and contract bucket: residual value, provision rate, provision and recovery."""
-    rows = _provision_rate(portfolio, provisions)
+    rows = with_provision_rate(portfolio, provisions)
     agg = rows.groupBy("cohort", "contract_bucket").agg(
         F.sum("residual_pv").alias("residual_pv_total"), F.first("provision_pct").alias("provision_pct"))
     prov = F.col("residual_pv_total") * F.col("provision_pct") / 100.0

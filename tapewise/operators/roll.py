@@ -139,13 +139,12 @@ def roll_transitions(snapshots: DataFrame, dates) -> DataFrame:
         F.when(share > 0, F.col("amount") * 100.0 / share).otherwise(F.lit(0.0)).alias("pct"))
 
 
-def roll_trend(transitions: DataFrame) -> DataFrame:
-    """Four headline roll rates per period (long form); an absent move is 0."""
+def roll_trend(transitions: DataFrame, wide: bool = False) -> DataFrame:
+    """Four headline roll rates per period, one row for each or, with `wide`, one column; an absent move is 0."""
     aggs = [F.coalesce(F.sum(F.when((F.col("from_bucket") == a) & (F.col("to_bucket") == b), F.col("pct"))),
                        F.lit(0.0)).alias(name) for name, a, b in TREND_MEASURES]
-    wide = transitions.groupBy("from_date", "to_date").agg(*aggs)
-    names = [m[0] for m in TREND_MEASURES]
-    return wide.unpivot(["from_date", "to_date"], names, "measure", "pct")
+    rates = transitions.groupBy("from_date", "to_date").agg(*aggs)
+    return rates if wide else rates.unpivot(["from_date", "to_date"], [m[0] for m in TREND_MEASURES], "measure", "pct")
 
 
 def roll_matrix_latest(transitions: DataFrame) -> DataFrame:

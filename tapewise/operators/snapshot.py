@@ -7,6 +7,11 @@ worst days past due) come from one grouped aggregate joined back on the
 contract key.  The aggregate combines map-side and the join is a sort-merge
 join that adaptive execution splits when one contract is very large, so no
 single task has to hold a whole hot contract.
+
+A tape may have been delivered without a date or the contract column.  Without
+due_date or pay_date nothing is known to be paid or late: every balance is the
+face, and every row is current.  Without contract_id each row is a contract of
+its own, so nothing is joined.  A column that is there but null is not absent.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from pyspark.sql import functions as F
 from tapewise.functions import business_days as bd
 from tapewise.functions import buckets, state
 from tapewise.functions.dates import as_date
+from tapewise.operators.enrich import absent
 
 SNAPSHOT_COLUMNS = [
     "snapshot_date", "row_seq", "cohort", "curve", "is_paid", "paid_asof", "settled", "balance", "dpd",
@@ -27,6 +33,10 @@ SNAPSHOT_COLUMNS = [
 
 def with_state(enriched: DataFrame, as_of) -> DataFrame:
     """Add is_paid, paid_asof, settled, balance, dpd and is_open at `as_of`."""
+    if absent(enriched, "due_date", "pay_date"):
+        return enriched.withColumns({
+            "is_paid": F.lit(False), "paid_asof": F.lit(0.0), "settled": F.lit(False), "balance": F.col("face"),
+            "dpd": F.lit(0), "is_open": state.is_open(F.col("face"))})
     return enriched.withColumns(state.state_columns(as_date(as_of)))
 
 
@@ -44,7 +54,13 @@ def with_contract_flags(df: DataFrame) -> DataFrame:
     All rows with a null contract id form one contract for contagion; they get
     no worst delay.  The plain equality lets Spark leave the join out of reports
     that use none of its columns.
+
+    Without a contract column, or without dates to be late by, each row stands alone.
     """
+    if absent(df, "contract_id", "due_date", "pay_date"):
+        return df.withColumns({
+            "contract_over": F.col("installment_over"), "worst_dpd": F.col("dpd"), "is_over": F.col("installment_over"),
+            "over_amount": F.when(F.col("installment_over"), F.col("balance")).otherwise(F.lit(0.0))})
     key = F.coalesce("contract_id", F.lit("\0"))
     per_contract = df.groupBy(key.alias("_c_id")).agg(
         F.bool_or("installment_over").alias("_c_over"),
@@ -88,7 +104,8 @@ def snapshot(enriched: DataFrame, calendar: DataFrame, as_of, grace_days: int =
     s = with_contract_flags(with_default_flags(with_state(enriched, as_of), grace_days, over_days))
     s = with_buckets(s)
     return s.withColumns({
-        "residual_pv": residual_pv_column(as_of, bd.scalar_ordinal(calendar, as_of)),
+        "residual_pv": F.col("balance") if absent(s, "due_date") else
+        residual_pv_column(as_of, bd.scalar_ordinal(calendar, as_of)),
         "snapshot_date": as_date(as_of),
     })
 
@@ -107,20 +124,18 @@ def filter_portfolio(snap: DataFrame, products=None, cohorts=None, source: DataF
     `None` selects every non-null value (so null products and cohorts leave), a
     list selects those values, and an empty list turns that filter off.  When no
     row of `source` (default: `snap`) has a product, the default product filter
-    is off; likewise for cohorts.
+    is off; likewise for cohorts, and for tapes without the column.
     """
     src = snap if source is None else source
     out = snap
     # Whether any row has a product / a cohort: one scalar subquery for both.
-    present = src.select(F.struct(
-        F.coalesce(F.max(F.col("product").isNotNull()), F.lit(False)).alias("product"),
-        F.coalesce(F.max(F.col("orig_date").isNotNull()), F.lit(False)).alias("cohort"))).scalar()
-    if products is None:
-        out = out.where(F.col("product").isNotNull() | ~present["product"])
-    elif len(products) > 0:
-        out = out.where(F.col("product").isin(list(products)))
-    if cohorts is None:
-        out = out.where(F.col("orig_date").isNotNull() | ~present["cohort"])
-    elif len(cohorts) > 0:
-        out = out.where(F.col("cohort").isin([as_date(c) for c in cohorts]))
+    known = [c for c in ("product", "orig_date") if c in src.columns]
+    present = src.select(F.struct(*[
+        F.coalesce(F.max(F.col(c).isNotNull()), F.lit(False)).alias(c) for c in known])).scalar() if known else None
+    for column, value, chosen in (("product", "product", products), ("orig_date", "cohort", cohorts)):
+        if chosen is None:
+            if column in known:
+                out = out.where(F.col(column).isNotNull() | ~present[column])
+        elif len(chosen) > 0:
+            out = out.where(F.col(value).isin([as_date(c) if value == "cohort" else c for c in chosen]))
     return out

@@ -14,18 +14,19 @@ products and cohorts.
 from __future__ import annotations
 
 import hashlib
+import json
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions.dates import as_date
-from tapewise.operators import (aging, concentration, defaults, enrich, feed, origination, returns, roll, vintage,
+from tapewise.operators import (aging, concentration, curate, defaults, enrich, feed, origination, returns, roll, vintage,
                                 waterfall)
 from tapewise.operators.snapshot import SNAPSHOT_COLUMNS
 from tapewise.plans.run import DEFAULT_AS_OF, PortfolioRun
 from tapewise.session import work_dir
-from tapewise.sources import tape_files
+from tapewise.sources import csv_files, tape_files
 from tapewise.sources.tables import table_path
 
 
@@ -71,13 +72,30 @@ def _read_date(spark: SparkSession, path: str, as_of, col: str = "as_of") -> Dat
 
 # --- tape ingestion ----------------------------------------------------------------------------
 
+def _load_lines(lines: DataFrame, out: str, separator: str | None = None, with_file: bool = False) -> DataFrame:
+    """Write the file layouts, then the quarantined lines and the clean tape that both read them."""
+    spark = lines.sparkSession
+    _write(tape_files.file_layouts(lines, separator), f"{out}/file_layouts")
+    layouts = spark.read.parquet(f"{out}/file_layouts")
+    _write(tape_files.quarantine_bad_lines(lines, layouts=layouts), f"{out}/quarantine_bad_lines")
+    _write(tape_files.ingest_tape_lines(lines, layouts=layouts, with_file=with_file), f"{out}/tape")
+    return spark.read.parquet(f"{out}/tape")
+
+
 def ingest_tape_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the uploaded tape files into the clean tape table and the quarantine table."""
-    out = output_root(spark, root, tables_dir)
-    lines = PortfolioRun(spark, tables_dir).table("tape_lines")
-    _write(tape_files.quarantine_bad_lines(lines), f"{out}/quarantine_bad_lines")
-    _write(tape_files.ingest_tape_lines(lines), f"{out}/tape")
-    return spark.read.parquet(f"{out}/tape")
+    return _load_lines(PortfolioRun(spark, tables_dir).table("tape_lines"), output_root(spark, root, tables_dir))
+
+
+def load_csv_uploads(spark: SparkSession, folder: str, separator: str | None = None, root: str | None = None) -> DataFrame:
+    """Load the CSV files in `folder` into a clean tape with the name of each row's file.
+
+    Files keep their line order, however many tasks read them, and each has its own
+    header and separator unless `separator` is given.  Lines with too many fields
+    go to the quarantine table.
+    """
+    tape = _load_lines(csv_files.read_csv_lines(spark, folder), f"{output_root(spark, root, folder)}/csv", separator, with_file=True)
+    return tape.withColumn("file_name", csv_files.base_name(F.col("file_name")))
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -87,6 +105,20 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(f"{out}/quarantine_bad_lines")
 
 
+def curated_tape(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the tape with one spelling for each value and one row for each installment, and return it.
+
+    The stored table is partitioned by status, so that the rows left out, copies
+    and superseded versions, lie next to those kept.
+    """
+    out = f"{output_root(spark, root, tables_dir)}/curated_tape"
+    tape = PortfolioRun(spark, tables_dir).tape
+    _write(curate.spellings(tape), f"{out}/spellings")
+    clean = curate.unified(tape, spark.read.parquet(f"{out}/spellings"))
+    curate.with_status(clean).write.mode("overwrite").partitionBy("status").parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows").where(F.col("status") == curate.KEPT).select(tape.columns)
+
+
 # --- enrichment and snapshot -------------------------------------------------------------------
 
 def enrich_tape(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -152,6 +184,42 @@ def cohort_yield_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     return _read_date(spark, path, as_of)
 
 
+# Settings of the stored run for consumer loans.
+CONSUMER_PRODUCTS = ["PAYROLL", "VEHICLE"]
+CONSUMER_COHORTS = ("2023-01", "2024-12")
+
+
+def risk_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, view: str = "installment", months: int = 6,
+             root: str | None = None, **settings) -> DataFrame:
+    """Store the risk reports of one date under a user's own settings; returns early default against loss.
+
+    Each date and set of settings has its own folder below `risk_runs`: running
+    them again replaces their tables and no others.  `settings.json` there says
+    what the folder holds.  The snapshot covers the whole tape, the reports the
+    selected products and cohorts.
+    """
+    chosen = {"as_of": str(as_of), "view": view, "months": months}
+    chosen |= {k: sorted(map(str, v)) if isinstance(v, (list, tuple)) else v for k, v in sorted(settings.items())}
+    text = json.dumps(chosen)
+    out = f"{output_root(spark, root, tables_dir)}/risk_runs/{hashlib.sha1(text.encode()).hexdigest()[:12]}"
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/settings.json")
+    _write(PortfolioRun(spark, tables_dir, as_of=as_of, **settings).snapshot, f"{out}/snapshot")
+    run = PortfolioRun(spark, tables_dir, as_of=as_of, snapshot_df=spark.read.parquet(f"{out}/snapshot"), **settings)
+    dates = roll.roll_dates(as_of, months)
+    _write(aging.aging_by_cohort(run.portfolio), f"{out}/aging_by_cohort")
+    _write(vintage.par_vintage(run.portfolio, as_of, run.over_days), f"{out}/par_vintage")
+    _write(roll.roll_trend(roll.roll_transitions(roll.contract_snapshots(run.portfolio, dates), dates), wide=True), f"{out}/roll_trend")
+    _write(defaults.default_vs_loss(run.portfolio, as_of, run.over_days, view), f"{out}/default_vs_loss")
+    return spark.read.parquet(f"{out}/default_vs_loss")
+
+
+def consumer_risk_run(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The stored risk run for payroll and vehicle loans of 2023 and 2024: 30 days of grace, loss after 60, whole contracts."""
+    cohorts = [d.replace(day=1) for d in roll.month_ends(*[f"{month}-01" for month in CONSUMER_COHORTS])]
+    return risk_run(spark, tables_dir, view="contract", root=root, grace_days=30, over_days=60,
+                    products=CONSUMER_PRODUCTS, cohorts=cohorts)
+
+
 # --- payment feed ------------------------------------------------------------------------------
 
 def payment_feed_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapewise.functions import business_days as bd
 from tapewise.functions.dates import as_date
-from tapewise.operators import (aging, approximate, concentration, defaults, enrich, feed, origination, quality,
+from tapewise.operators import (aging, approximate, balance, concentration, defaults, enrich, feed, origination, quality,
                                 returns, roll, snapshot, vintage, waterfall)
 from tapewise.plans.run import DEFAULT_AS_OF, PortfolioRun
 from tapewise.schema import CALENDAR_END, CALENDAR_START
@@ -26,6 +26,8 @@ ROLL_MONTHS = 6
 HISTORY_START = "2019-01-31"
 # Product of the single-product PAR vintage.
 PAR_PRODUCT = "PAYROLL"
+# Date whose provisions are tested against what is lost at the reporting date.
+BACKTEST_START = "2024-06-16"
 # Year-end date at which the tape updated with the payment feed is aged.
 FEED_AGING_AS_OF = "2025-12-31"
 
@@ -65,6 +67,11 @@ def quarantine_bad_lines(spark, tables_dir) -> DataFrame:
     return tape_files.quarantine_bad_lines(_lines(spark, tables_dir))
 
 
+def upload_reconciliation(spark, tables_dir) -> DataFrame:
+    """Per uploaded file: its lines by what became of them, values lost in loading and the sums loaded."""
+    return tape_files.reconciliation(_lines(spark, tables_dir))
+
+
 # --- validation --------------------------------------------------------------------------------
 
 def tape_quality_report(spark, tables_dir) -> DataFrame:
@@ -194,6 +201,25 @@ def markov_roll_forecast(spark, tables_dir) -> DataFrame:
     return roll.markov_roll_forecast(roll.roll_transitions(snaps, dates), start)
 
 
+def balance_movement(spark, tables_dir) -> DataFrame:
+    """How the open balance moved between the month-ends of the roll-rate history."""
+    r = _run(spark, tables_dir)
+    return balance.balance_movement(r.portfolio, roll.roll_dates(r.as_of, ROLL_MONTHS))
+
+
+def provision_backtest(spark, tables_dir) -> DataFrame:
+    """What each bucket's balance of a year before the reporting date has lost since."""
+    r = _run(spark, tables_dir)
+    rows = balance.with_both_dates(r.enriched, BACKTEST_START, r.as_of, r.over_days)
+    return balance.provision_backtest(snapshot.filter_portfolio(rows, source=r.tape), BACKTEST_START, r.table("provisions"))
+
+
+def cash_forecast(spark, tables_dir) -> DataFrame:
+    """Money due in each coming month, as scheduled and after provisions."""
+    r = _run(spark, tables_dir)
+    return balance.cash_forecast(r.portfolio, r.as_of, r.table("provisions"))
+
+
 # --- origination -------------------------------------------------------------------------------
 
 def originated_volume(spark, tables_dir) -> DataFrame:

@@ -36,5 +36,6 @@ def spread(df: DataFrame, key: str | None = None) -> DataFrame:
 
 
 def read_tape(spark: SparkSession, tables_dir: str, name: str = "installments") -> DataFrame:
-    """The clean installment tape, in its canonical column order."""
-    return read_table(spark, tables_dir, name).select(*TAPE_COLUMNS)
+    """The clean installment tape, in its canonical column order; columns it was delivered without stay absent."""
+    tape = read_table(spark, tables_dir, name)
+    return tape.select(*[c for c in TAPE_COLUMNS if c in tape.columns])

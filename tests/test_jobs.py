@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewise.operators import feed
-from tapewise.plans import jobs
+from tapewise.operators.snapshot import SNAPSHOT_COLUMNS
+from tapewise.plans import jobs, reports
+from tapewise.plans.run import PortfolioRun
 from tapewise.sources.tables import read_table, read_tape
 
 
@@ -80,3 +82,54 @@ def test_aging_report_writes_matrices(spark, small_dir, tmp_path):
     long = jobs.aging_report(spark, small_dir, root=root)
     m = spark.read.parquet(f"{root}/aging_report/aging_matrix").where(F.col("as_of") == dt.date(2025, 6, 16))
     assert m.count() == long.select("cohort").distinct().count()
+
+
+def test_curating_a_curated_tape_changes_nothing(spark, odd_dir, tmp_path):
+    root, tables = str(tmp_path / "c"), str(tmp_path / "tables")
+    once = jobs.curated_tape(spark, odd_dir, root=root)
+    left_out = spark.read.parquet(f"{root}/curated_tape/rows").groupBy("status").count().collect()
+    counts = {r["status"]: r["count"] for r in left_out}
+    assert counts["copy"] > 0 < counts["superseded"]
+    assert sum(counts.values()) == read_tape(spark, odd_dir).count() and counts["kept"] == once.count()
+    once.write.parquet(f"{tables}/installments.parquet")
+    again = jobs.curated_tape(spark, tables, root=str(tmp_path / "again"))
+    assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
+
+
+def test_a_risk_run_replaces_only_its_own_tables(spark, small_dir, tmp_path):
+    root = tmp_path / "runs"
+    files = lambda: {str(f.relative_to(root)): f.stat().st_mtime_ns for f in root.rglob("*.parquet")}
+    jobs.risk_run(spark, small_dir, root=str(root), over_days=60, products=["PAYROLL"])
+    first = files()
+    other = jobs.risk_run(spark, small_dir, root=str(root), over_days=90, products=[]).count()
+    both = files()
+    assert first.items() < both.items() and other > 0
+    jobs.risk_run(spark, small_dir, root=str(root), over_days=60, products=["PAYROLL"])
+    assert not files().items() & first.items() and (both.items() - first.items()) <= files().items()
+    trend = spark.read.parquet(*map(str, root.glob("risk_runs/*/roll_trend")))
+    assert trend.columns == ["from_date", "to_date", "new_delinquency", "roll_30_60", "roll_60_90", "roll_90_120"]
+    assert trend.count() == 12
+
+
+def test_tapes_without_a_column(spark, small_dir):
+    tape = read_tape(spark, small_dir)
+    for column in ("contract_id", "due_date", "pay_date", "orig_date", "product"):
+        run = PortfolioRun(spark, small_dir, tape=tape.drop(column))
+        rows = run.snapshot.select(*SNAPSHOT_COLUMNS, "face")
+        assert rows.count() == tape.count()
+        if column in ("due_date", "pay_date"):
+            assert rows.where("balance != face or over_amount != 0 or contract_bucket != 'current' or is_default").count() == 0
+        if column in ("orig_date", "product"):
+            assert run.portfolio.count() > 0
+    # A column of nulls is not absent: all its rows are one contract, and none has a contract bucket.
+    nulls = PortfolioRun(spark, small_dir, tape=tape.withColumn("contract_id", F.lit(None).cast("string"))).snapshot
+    assert [r[0] for r in nulls.select("contract_bucket").distinct().collect()] == ["unknown"]
+
+
+def test_balance_movement_closes_and_chains(spark, odd_dir):
+    rows = reports.balance_movement(spark, odd_dir).orderBy("from_date").collect()
+    assert len(rows) == 6
+    for r in rows:
+        assert r["opening"] + r["originated"] - r["collected"] + r["fines"] - r["discounts"] == pytest.approx(r["closing"])
+    assert [r["opening"] for r in rows[1:]] == pytest.approx([r["closing"] for r in rows[:-1]])
+    assert all(r["lost"] <= r["start_balance"] for r in reports.provision_backtest(spark, odd_dir).collect())

@@ -7,7 +7,8 @@ from tapewise.plans import jobs, reports
 from tests.compare import diff, duckdb_views, rows_of_duckdb, rows_of_spark
 
 STORED = {"payment_feed_upsert": jobs.payment_feed_upsert, "unmatched_feed_events": jobs.unmatched_feed_events,
-          "ingest_tape_files": jobs.ingest_tape_files}
+          "ingest_tape_files": jobs.ingest_tape_files, "curated_tape": jobs.curated_tape,
+          "consumer_risk_run": jobs.consumer_risk_run}
 
 # Reports most exposed to nulls, repeated rows and repeated keys.
 ODD_CHECKED = [
@@ -16,7 +17,8 @@ ODD_CHECKED = [
     "portfolio_kpis", "top_debtors", "client_exposure", "contract_snapshots", "roll_transitions", "collection_curve",
     "par_vintage", "tape_quality_report", "duplicate_installments", "payment_feed_latest", "payment_feed_upsert",
     "unmatched_feed_events", "acquisition_value", "balance_history", "cohort_xirr", "contract_xirr",
-    "ingest_tape_files", "delinquency_by_product", "aging_after_feed",
+    "ingest_tape_files", "delinquency_by_product", "aging_after_feed", "balance_movement", "provision_backtest",
+    "cash_forecast", "upload_reconciliation", "curated_tape", "consumer_risk_run", "parse_dates",
 ]
 
 
