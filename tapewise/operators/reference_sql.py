@@ -864,7 +864,26 @@ SELECT f.cohort, CASE WHEN base > 0 THEN coalesce(bad, 0) * 100.0 / base ELSE 0.
   d.o AS diluted_over, d.f AS diluted_face, CASE WHEN d.f > 0 THEN d.o * 100.0 / d.f ELSE 0.0 END AS diluted_pct
 FROM f LEFT JOIN m ON m.cohort = f.cohort JOIN d ON d.cohort = f.cohort"""
 
+# --- yields side by side --------------------------------------------------------------------------
+
+COHORT_YIELD = f"""
+SELECT v.cohort, face_total, acquisition_total, h.terminal_value AS tv_haircut, xh.xirr_pct AS xirr_haircut_pct,
+  xh.status AS status_haircut, r.terminal_value AS tv_provisioned, xp.xirr_pct AS xirr_provisioned_pct, xp.status AS status_provisioned
+FROM ({COHORT_VOLUMES}) v LEFT JOIN ({TERMINAL_VALUE_HAIRCUT}) h ON h.cohort = v.cohort
+LEFT JOIN ({TERMINAL_VALUE_PROVISIONED}) r ON r.cohort = v.cohort
+LEFT JOIN ({COHORT_XIRR}) xh ON xh.cohort = v.cohort LEFT JOIN ({COHORT_XIRR_PROVISIONED}) xp ON xp.cohort = v.cohort"""
+
+# The same for payroll and vehicle loans of 2022 and 2023 at the end of 2024, under provision rates of its own.
+_DEFAULT_SELECTION = BASE[BASE.rindex("  WHERE (product IS NOT NULL"):BASE.rindex(")")]
+CONSUMER_YIELD_RUN = (
+    COHORT_YIELD.replace(_DEFAULT_SELECTION, """  WHERE product IN ('PAYROLL', 'VEHICLE')
+    AND cohort BETWEEN DATE '2022-01-01' AND DATE '2023-12-01'
+""").replace(AS_OF, "DATE '2024-12-31'").replace("FROM provisions v", """FROM (VALUES ('current', 0.5), ('d1_30', 5), ('d31_60', 15),
+  ('d61_90', 30), ('d91_120', 50), ('d121_150', 70), ('d151_180', 85), ('d181_360', 95), ('d361_plus', 100)) v(bucket, provision_pct)"""))
+
 REFERENCE_SQL.update({
+    "cohort_yield_report": COHORT_YIELD,
+    "consumer_yield_run": CONSUMER_YIELD_RUN,
     "balance_movement": BALANCE_MOVEMENT,
     "provision_backtest": PROVISION_BACKTEST,
     "cash_forecast": CASH_FORECAST,

@@ -1,9 +1,11 @@
 """Cash flows and yield: terminal values, cohort and contract XIRR, stress and the flow matrix.
 
-Flows are netted by (group, offset) with partial aggregation, so the array a
-group's solver folds over is bounded by the days the group spans, however many
-installments it has.  The bisection itself runs on the executors
-(`functions.xirr`).
+`cash_flows` reads the portfolio once and keeps what every cohort yield needs:
+disbursements and payments by day, and the remaining book by aging bucket.  Its
+size is bounded by cohorts x days, and terminal values, yields under any haircut
+or provision rates and the flow matrix all follow from it.  The arrays a group's
+solver folds over are bounded by the days the group spans, and the bisection
+itself runs on the executors (`functions.xirr`).
 """
 
 from __future__ import annotations
@@ -11,8 +13,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewise.functions import buckets
 from tapewise.functions.dates import as_date
 from tapewise.functions.xirr import with_xirr
+from tapewise.schema import DEFAULT_PROVISIONS
+
+OUT, IN, REST = "out", "in", "rest"
+
+
+def cash_flows(portfolio: DataFrame) -> DataFrame:
+    """Per cohort what went out and came in by day, and what remains by contract bucket.
+
+    Columns: cohort, kind, day, contract_bucket, amount, first_day, face and
+    acquisition (0 unless the portfolio has it).  `out` rows hold each contract's
+    disbursement on the origination of its first row (all null ids are one
+    contract), `in` rows the payments, and `rest` rows the present value of the
+    remaining book, with first_day the first origination among its contracts.
+
+    Each row of the portfolio gives one entry for its contract and one for its
+    payment, so a single aggregate over contracts and days does it all.
+    """
+    acquisition = F.col("acquisition") if "acquisition" in portfolio.columns else F.lit(0.0)
+    own = F.struct(F.lit(False).alias("paid_in"), F.col("contract_id").alias("id"), F.lit(None).cast("date").alias("day"),
+                   F.col("residual_pv").alias("amount"), F.col("face").alias("face"), acquisition.alias("acquisition"))
+    payment = F.struct(F.lit(True).alias("paid_in"), F.lit(None).cast("string").alias("id"), F.col("pay_date").alias("day"),
+                       F.col("paid").alias("amount"), F.lit(0.0).alias("face"), F.lit(0.0).alias("acquisition"))
+    entries = portfolio.select(
+        "cohort", "row_seq", "orig_date", "disbursed", "contract_bucket_ord",
+        F.inline(F.when(F.col("is_paid"), F.array(own, payment)).otherwise(F.array(own))))
+    contracts = entries.groupBy("cohort", "paid_in", "id", "day").agg(
+        F.min_by("orig_date", "row_seq").alias("start"), F.min_by("disbursed", "row_seq").alias("disbursed"),
+        F.min("orig_date").alias("first_day"), F.max("contract_bucket_ord").alias("bucket"),
+        *[F.sum(c).alias(c) for c in ("amount", "face", "acquisition")])
+    none = F.lit(None)
+    flow = lambda kind, day, bucket, amount, first, face, acquired: F.struct(
+        F.lit(kind).alias("kind"), day.cast("date").alias("day"), bucket.cast("int").alias("bucket"), amount.alias("amount"),
+        first.cast("date").alias("first_day"), face.alias("face"), acquired.alias("acquisition"))
+    zero = F.lit(0.0)
+    flows = contracts.select("cohort", F.inline(
+        F.when(F.col("paid_in"), F.array(flow(IN, F.col("day"), none, F.col("amount"), none, zero, zero)))
+        .otherwise(F.array(flow(OUT, F.col("start"), none, -F.col("disbursed"), none, zero, zero),
+                           flow(REST, none, F.col("bucket"), F.col("amount"), F.col("first_day"), F.col("face"), F.col("acquisition"))))))
+    return (flows.groupBy("cohort", "kind", "day", "bucket")
+            .agg(F.min("first_day").alias("first_day"), *[F.sum(c).alias(c) for c in ("amount", "face", "acquisition")])
+            .withColumn("contract_bucket", F.when(F.col("kind") == REST, buckets.bucket_label(F.col("bucket")))).drop("bucket"))
+
+
+def remaining_book(flows: DataFrame) -> DataFrame:
+    """The `rest` rows of `cash_flows` under the names that terminal values read."""
+    return flows.where(F.col("kind") == REST).withColumnRenamed("amount", "residual_pv")
 
 
 def terminal_value_haircut(portfolio: DataFrame, haircuts: DataFrame | None = None) -> DataFrame:
@@ -32,7 +81,6 @@ def terminal_value_haircut(portfolio: DataFrame, haircuts: DataFrame | None = No
 def with_provision_rate(portfolio: DataFrame, provisions: DataFrame | None) -> DataFrame:
     """Add `provision_pct` for each row's contract bucket; 100 for unknown or unlisted buckets."""
     if provisions is None:
-        from tapewise.schema import DEFAULT_PROVISIONS
         expr = F.lit(100.0)
         rate = None
         for b, p in DEFAULT_PROVISIONS.items():
@@ -65,29 +113,20 @@ def provision_audit(portfolio: DataFrame, provisions: DataFrame | None = None) -
                       (F.col("residual_pv_total") - prov).alias("recovery"))
 
 
-def cohort_cashflows(portfolio: DataFrame, terminal: DataFrame, as_of) -> DataFrame:
-    """Net daily flows per cohort: disbursements out, payments in, terminal value at the reference date.
+def cohort_cashflows(flows: DataFrame, terminal: DataFrame, as_of) -> DataFrame:
+    """Net daily flows per cohort from `cash_flows`, with the terminal value at the reference date.
 
-    `t0` is the cohort's first origination.  Each contract (all null ids one
-    contract) pays out its first row's disbursement at `orig_date - t0`; rows
-    paid by `as_of` on or after `t0` pay in at `max(1, pay_date - t0)`; the
-    terminal value lands at `max(1, as_of - t0)`.  Flows are first netted by
-    date, so the join to `t0` runs on a table of cohorts x days.
+    `t0` is the cohort's first origination.  Disbursements land at their day less
+    `t0`, payments on or after `t0` at `max(1, pay_date - t0)` and the terminal
+    value at `max(1, as_of - t0)`.
     """
-    a = as_date(as_of)
-    first = (portfolio.groupBy("cohort", "contract_id")
-             .agg(F.min_by(F.struct("orig_date", "disbursed"), "row_seq").alias("f"))
-             .groupBy("cohort", F.col("f.orig_date").alias("day")).agg(F.sum(-F.col("f.disbursed")).alias("amount"))
-             .withColumn("kind", F.lit("out")))
-    paid_in = (portfolio.where(F.col("is_paid")).groupBy("cohort", F.col("pay_date").alias("day"))
-               .agg(F.sum("paid").alias("amount")).withColumn("kind", F.lit("in")))
-    tv = terminal.select("cohort", a.alias("day"), F.col("terminal_value").alias("amount"), F.lit("tv").alias("kind"))
-    t0 = portfolio.groupBy("cohort").agg(F.min("orig_date").alias("t0"))
-    flows = first.unionByName(paid_in).unionByName(tv).join(t0, "cohort")
+    t0 = flows.groupBy("cohort").agg(F.min("first_day").alias("t0"))
+    value = terminal.select("cohort", F.lit("tv").alias("kind"), as_date(as_of).alias("day"), F.col("terminal_value").alias("amount"))
+    dated = flows.where(F.col("kind") != REST).select("cohort", "kind", "day", "amount").unionByName(value).join(t0, "cohort")
     days = F.datediff(F.col("day"), F.col("t0"))
-    offset = F.when(F.col("kind") == "out", days).otherwise(F.greatest(F.lit(1), days))
-    keep = (F.col("kind") != "in") | (F.col("day") >= F.col("t0"))
-    return (flows.where(keep & F.col("cohort").isNotNull()).groupBy("cohort", offset.alias("offset"))
+    offset = F.when(F.col("kind") == OUT, days).otherwise(F.greatest(F.lit(1), days))
+    keep = (F.col("kind") != IN) | (F.col("day") >= F.col("t0"))
+    return (dated.where(keep & F.col("cohort").isNotNull()).groupBy("cohort", offset.alias("offset"))
             .agg(F.sum("amount").alias("amount")))
 
 
@@ -98,36 +137,35 @@ def grouped_xirr(flows: DataFrame, keys: list[str]) -> DataFrame:
     return with_xirr(arr, "fl", "rate", "status").drop("fl")
 
 
-def _cohort_xirr(portfolio: DataFrame, terminal: DataFrame, as_of) -> DataFrame:
-    x = grouped_xirr(cohort_cashflows(portfolio, terminal, as_of), ["cohort"])
+def _cohort_xirr(flows: DataFrame, terminal: DataFrame, as_of) -> DataFrame:
+    x = grouped_xirr(cohort_cashflows(flows, terminal, as_of), ["cohort"])
     return x.select("cohort", (F.col("rate") * 100.0).alias("xirr_pct"), "status")
 
 
 def cohort_xirr(portfolio: DataFrame, as_of, haircuts: DataFrame | None = None) -> DataFrame:
     """Annual yield per cohort in percent, with the terminal value after haircuts."""
-    return _cohort_xirr(portfolio, terminal_value_haircut(portfolio, haircuts), as_of)
+    flows = cash_flows(portfolio)
+    return _cohort_xirr(flows, terminal_value_haircut(remaining_book(flows), haircuts), as_of)
 
 
 def cohort_xirr_provisioned(portfolio: DataFrame, as_of, provisions: DataFrame | None = None) -> DataFrame:
     """Annual yield per cohort in percent, with the terminal value after provisions."""
-    return _cohort_xirr(portfolio, terminal_value_provisioned(portfolio, provisions), as_of)
+    flows = cash_flows(portfolio)
+    return _cohort_xirr(flows, terminal_value_provisioned(remaining_book(flows), provisions), as_of)
 
 
 def haircut_stress_xirr(portfolio: DataFrame, as_of, scenarios=(0.0, 10.0, 25.0, 50.0)) -> DataFrame:
     """Cohort yields under uniform haircuts of the terminal value, one row per cohort and scenario."""
-    base = portfolio.groupBy("cohort").agg(F.sum("residual_pv").alias("rpv"))
-    out = None
-    flows0 = cohort_cashflows(portfolio, base.select("cohort", F.lit(0.0).alias("terminal_value")), as_of)
-    a = as_date(as_of)
-    t0 = portfolio.groupBy("cohort").agg(F.min("orig_date").alias("t0"))
-    tv_off = F.greatest(F.lit(1), F.datediff(a, F.col("t0")))
-    scen = F.explode(F.array(*[F.lit(float(s)) for s in scenarios])).alias("haircut_pct")
-    tv = base.join(t0, "cohort").select("cohort", scen, tv_off.alias("offset"), "rpv")
-    tv = tv.select("cohort", "haircut_pct", "offset", (F.col("rpv") * (1 - F.col("haircut_pct") / 100.0)).alias("amount"))
-    per_s = flows0.join(tv.select("cohort", "haircut_pct").distinct(), "cohort").select(
-        "cohort", "haircut_pct", "offset", "amount")
-    flows = per_s.unionByName(tv).groupBy("cohort", "haircut_pct", "offset").agg(F.sum("amount").alias("amount"))
-    out = grouped_xirr(flows, ["cohort", "haircut_pct"])
+    flows = cash_flows(portfolio)
+    book = remaining_book(flows).groupBy("cohort").agg(F.sum("residual_pv").alias("rpv"), F.min("first_day").alias("t0"))
+    scenario = F.explode(F.array(*[F.lit(float(s)) for s in scenarios])).alias("haircut_pct")
+    at_end = book.where("cohort is not null").select(
+        "cohort", scenario, F.greatest(F.lit(1), F.datediff(as_date(as_of), F.col("t0"))).alias("offset"), "rpv")
+    at_end = at_end.select("cohort", "haircut_pct", "offset", (F.col("rpv") * (1 - F.col("haircut_pct") / 100.0)).alias("amount"))
+    nothing = book.select("cohort", F.lit(0.0).alias("terminal_value"))
+    dated = cohort_cashflows(flows, nothing, as_of).select("cohort", scenario, "offset", "amount")
+    both = dated.unionByName(at_end).groupBy("cohort", "haircut_pct", "offset").agg(F.sum("amount").alias("amount"))
+    out = grouped_xirr(both, ["cohort", "haircut_pct"])
     return out.select("cohort", "haircut_pct", (F.col("rate") * 100.0).alias("xirr_pct"), "status")
 
 
@@ -160,39 +198,33 @@ def contract_xirr(portfolio: DataFrame, as_of) -> DataFrame:
     return x
 
 
-def cashflow_matrix(flows: DataFrame, terminal: DataFrame) -> DataFrame:
+def cashflow_matrix(flows: DataFrame, terminal: DataFrame, cohorts) -> DataFrame:
     """Offset x cohort matrix of net flows for every day between the first and last offset, gaps 0.
 
     A footer row (offset null, `row` = `terminal_value`) repeats each cohort's
-    terminal value, which is already inside the body.  Cohort columns are
-    named `yyyy-MM`.
+    terminal value, which is already inside the body.  `cohorts` (first days of
+    months) become columns named `yyyy-MM`.
     """
+    labels = [f"{c:%Y-%m}" for c in cohorts]
     span = flows.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     spine = span.select(F.explode(F.sequence("lo", "hi")).alias("offset"))
-    labelled = flows.withColumn("cohort_label", F.date_format("cohort", "yyyy-MM"))
-    labels = [r[0] for r in labelled.select("cohort_label").distinct().orderBy("cohort_label").collect()]
-    wide = labelled.groupBy("offset").pivot("cohort_label", labels).agg(F.sum("amount"))
+    label = F.date_format("cohort", "yyyy-MM").alias("label")
+    wide = flows.select("offset", "amount", label).groupBy("offset").pivot("label", labels).agg(F.sum("amount"))
     body = spine.join(wide, "offset", "left").fillna(0.0, subset=labels).withColumn("row", F.lit("flow"))
-    foot = (terminal.withColumn("cohort_label", F.date_format("cohort", "yyyy-MM"))
-            .groupBy().pivot("cohort_label", labels).agg(F.sum("terminal_value")).fillna(0.0, subset=labels)
-            .select(F.lit(None).cast("int").alias("offset"), *labels, F.lit("terminal_value").alias("row")))
+    foot = (terminal.select("terminal_value", label).groupBy().pivot("label", labels).agg(F.sum("terminal_value"))
+            .fillna(0.0, subset=labels).select(F.lit(None).cast("int").alias("offset"), *labels, F.lit("terminal_value").alias("row")))
     return body.select("offset", *labels, "row").unionByName(foot).orderBy(F.col("offset").asc_nulls_last())
 
 
-def cohort_yield_report(portfolio: DataFrame, as_of, haircuts: DataFrame | None = None,
+def cohort_yield_report(flows: DataFrame, as_of, haircuts: DataFrame | None = None,
                         provisions: DataFrame | None = None) -> DataFrame:
-    """Per cohort: volumes, both terminal values and both annual yields with their statuses."""
-    from tapewise.operators.origination import cohort_volumes
-    vol = cohort_volumes(portfolio)
-    tvh = terminal_value_haircut(portfolio, haircuts)
-    tvp = terminal_value_provisioned(portfolio, provisions)
-    xh = _cohort_xirr(portfolio, tvh, as_of).select("cohort", F.col("xirr_pct").alias("xirr_haircut_pct"),
-                                                     F.col("status").alias("status_haircut"))
-    xp = _cohort_xirr(portfolio, tvp, as_of).select("cohort", F.col("xirr_pct").alias("xirr_provisioned_pct"),
-                                                     F.col("status").alias("status_provisioned"))
-    out = (vol.join(tvh.select("cohort", F.col("terminal_value").alias("tv_haircut")), "cohort", "left")
-           .join(xh, "cohort", "left")
-           .join(tvp.select("cohort", F.col("terminal_value").alias("tv_provisioned")), "cohort", "left")
-           .join(xp, "cohort", "left"))
-    return out.select("cohort", "face_total", "acquisition_total", "tv_haircut", "xirr_haircut_pct", "status_haircut",
-                      "tv_provisioned", "xirr_provisioned_pct", "status_provisioned")
+    """Per cohort of `cash_flows`: volumes, both terminal values and both annual yields with their statuses."""
+    book = remaining_book(flows)
+    out = book.groupBy("cohort").agg(F.sum("face").alias("face_total"), F.sum("acquisition").alias("acquisition_total"))
+    for name, terminal in (("haircut", terminal_value_haircut(book, haircuts)),
+                           ("provisioned", terminal_value_provisioned(book, provisions))):
+        rate = _cohort_xirr(flows, terminal, as_of)
+        out = (out.join(terminal.select("cohort", F.col("terminal_value").alias(f"tv_{name}")), "cohort", "left")
+               .join(rate.select("cohort", F.col("xirr_pct").alias(f"xirr_{name}_pct"), F.col("status").alias(f"status_{name}")),
+                     "cohort", "left"))
+    return out

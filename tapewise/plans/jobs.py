@@ -174,19 +174,95 @@ def roll_rate_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return transitions
 
 
-def cohort_yield_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+def _kept(df: DataFrame, path: str) -> DataFrame:
+    """Write a small table that several later steps read, and read it back."""
+    _write(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _cohorts(df: DataFrame) -> list:
+    """The cohorts of a stored table in order, one for each month of the book's history."""
+    return sorted(row[0] for row in df.select("cohort").where("cohort is not null").distinct().collect())
+
+
+def cohort_yield_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None,
+                        **settings) -> DataFrame:
     """Write the yield tab: volumes, both terminal values and both yields per cohort."""
-    out = output_root(spark, root, tables_dir)
-    r = PortfolioRun(spark, tables_dir, as_of=as_of)
-    path = f"{out}/cohort_yield_report"
-    rep = returns.cohort_yield_report(r.with_terms(r.portfolio), as_of, r.table("haircuts"), r.table("provisions"))
-    _write_partition(_for_date(rep, as_of), path, "as_of")
-    return _read_date(spark, path, as_of)
+    out = f"{output_root(spark, root, tables_dir)}/cohort_yield_report"
+    r = PortfolioRun(spark, tables_dir, as_of=as_of, **settings)
+    flows = _kept(returns.cash_flows(r.with_terms(r.portfolio)), f"{out}/flows")
+    rep = returns.cohort_yield_report(flows, as_of, r.table("haircuts"), r.table("provisions"))
+    _write_partition(_for_date(rep, as_of), f"{out}/yields", "as_of")
+    return _read_date(spark, f"{out}/yields", as_of)
+
+
+def cashflow_matrix(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None, **settings) -> DataFrame:
+    """Day by cohort matrix of net cash flows after haircuts, from a stored table of flows."""
+    r = PortfolioRun(spark, tables_dir, as_of=as_of, **settings)
+    flows = _kept(returns.cash_flows(r.portfolio), f"{output_root(spark, root, tables_dir)}/cashflow_matrix/flows")
+    terminal = returns.terminal_value_haircut(returns.remaining_book(flows), r.table("haircuts"))
+    return returns.cashflow_matrix(returns.cohort_cashflows(flows, terminal, as_of), terminal, _cohorts(flows))
+
+
+def waterfall_matrix(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None, **settings) -> DataFrame:
+    """Settlement status by cohort, from a stored table of totals."""
+    r = PortfolioRun(spark, tables_dir, as_of=as_of, **settings)
+    totals = _kept(waterfall.waterfall_totals(r.portfolio), f"{output_root(spark, root, tables_dir)}/waterfall_matrix/totals")
+    return waterfall.waterfall_matrix(totals, _cohorts(totals))
+
+
+def collection_triangle(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None, **settings) -> DataFrame:
+    """Cohort by months on book: percent collected, from the stored curve."""
+    r = PortfolioRun(spark, tables_dir, as_of=as_of, **settings)
+    curve = vintage.collection_curve(r.portfolio, as_of)
+    return vintage.vintage_triangle(_kept(curve, f"{output_root(spark, root, tables_dir)}/collection_triangle/curve"))
+
+
+def par_triangle(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None, **settings) -> DataFrame:
+    """Cohort by months on book: percent at risk, from the stored curve."""
+    r = PortfolioRun(spark, tables_dir, as_of=as_of, **settings)
+    curve = vintage.par_vintage(r.portfolio, as_of, r.over_days)
+    return vintage.vintage_triangle(_kept(curve, f"{output_root(spark, root, tables_dir)}/par_triangle/curve"))
+
+
+def _settings_folder(spark: SparkSession, kind: str, root: str, chosen: dict) -> str:
+    """A folder below `root` that stands for one set of settings; `settings.json` in it says which."""
+    plain = {k: sorted(map(str, v)) if isinstance(v, (list, tuple)) else v for k, v in sorted(chosen.items())}
+    text = json.dumps(plain, default=str)
+    out = f"{root}/{kind}/{hashlib.sha1(text.encode()).hexdigest()[:12]}"
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/settings.json")
+    return out
+
+
+def yield_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, haircuts: dict | None = None,
+              provisions: dict | None = None, root: str | None = None, **settings) -> DataFrame:
+    """Store the cohort yields of one date under a user's own settings, with the flows and provisions behind them.
+
+    `haircuts` (cohort -> percent) and `provisions` (bucket -> percent, 100 for
+    buckets it lacks) replace the tables of those names.  Each date and set of
+    settings has its own folder below `yield_runs`.
+    """
+    chosen = {"as_of": str(as_of), "haircuts": haircuts and {str(k): v for k, v in haircuts.items()}, "provisions": provisions, **settings}
+    out = _settings_folder(spark, "yield_runs", output_root(spark, root, tables_dir), chosen)
+    r = PortfolioRun(spark, tables_dir, as_of=as_of, **settings)
+    rates = lambda given, name, schema: r.table(name) if given is None else spark.createDataFrame(
+        [(k, float(v)) for k, v in given.items()], schema)
+    cuts = rates(haircuts and {str(k): v for k, v in haircuts.items()}, "haircuts", "cohort string, haircut_pct double")
+    kept = rates(provisions, "provisions", "bucket string, provision_pct double")
+    flows = _kept(returns.cash_flows(r.with_terms(r.portfolio)), f"{out}/flows")
+    _write(returns.provision_audit(returns.remaining_book(flows), kept), f"{out}/provision_audit")
+    _write(returns.cohort_yield_report(flows, as_of, cuts.withColumn("cohort", F.to_date("cohort")), kept), f"{out}/yields")
+    return spark.read.parquet(f"{out}/yields")
 
 
 # Settings of the stored run for consumer loans.
 CONSUMER_PRODUCTS = ["PAYROLL", "VEHICLE"]
 CONSUMER_COHORTS = ("2023-01", "2024-12")
+# Settings of their stored yield run at the end of 2024, over older cohorts.
+YIELD_AS_OF = "2024-12-31"
+YIELD_COHORTS = ("2022-01", "2023-12")
+YIELD_PROVISIONS = {"current": 0.5, "d1_30": 5, "d31_60": 15, "d61_90": 30, "d91_120": 50, "d121_150": 70,
+                    "d151_180": 85, "d181_360": 95, "d361_plus": 100, "unknown": 100}
 
 
 def risk_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, view: str = "installment", months: int = 6,
@@ -198,11 +274,8 @@ def risk_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, view: st
     what the folder holds.  The snapshot covers the whole tape, the reports the
     selected products and cohorts.
     """
-    chosen = {"as_of": str(as_of), "view": view, "months": months}
-    chosen |= {k: sorted(map(str, v)) if isinstance(v, (list, tuple)) else v for k, v in sorted(settings.items())}
-    text = json.dumps(chosen)
-    out = f"{output_root(spark, root, tables_dir)}/risk_runs/{hashlib.sha1(text.encode()).hexdigest()[:12]}"
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/settings.json")
+    out = _settings_folder(spark, "risk_runs", output_root(spark, root, tables_dir),
+                           {"as_of": str(as_of), "view": view, "months": months, **settings})
     _write(PortfolioRun(spark, tables_dir, as_of=as_of, **settings).snapshot, f"{out}/snapshot")
     run = PortfolioRun(spark, tables_dir, as_of=as_of, snapshot_df=spark.read.parquet(f"{out}/snapshot"), **settings)
     dates = roll.roll_dates(as_of, months)
@@ -213,11 +286,21 @@ def risk_run(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, view: st
     return spark.read.parquet(f"{out}/default_vs_loss")
 
 
+def _months(first: str, last: str) -> list:
+    """First days of the months from `first` to `last` (yyyy-mm)."""
+    return [d.replace(day=1) for d in roll.month_ends(f"{first}-01", f"{last}-01")]
+
+
 def consumer_risk_run(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The stored risk run for payroll and vehicle loans of 2023 and 2024: 30 days of grace, loss after 60, whole contracts."""
-    cohorts = [d.replace(day=1) for d in roll.month_ends(*[f"{month}-01" for month in CONSUMER_COHORTS])]
     return risk_run(spark, tables_dir, view="contract", root=root, grace_days=30, over_days=60,
-                    products=CONSUMER_PRODUCTS, cohorts=cohorts)
+                    products=CONSUMER_PRODUCTS, cohorts=_months(*CONSUMER_COHORTS))
+
+
+def consumer_yield_run(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The stored yield run for payroll and vehicle loans of 2022 and 2023 at the end of 2024."""
+    return yield_run(spark, tables_dir, as_of=YIELD_AS_OF, provisions=YIELD_PROVISIONS, root=root,
+                     products=CONSUMER_PRODUCTS, cohorts=_months(*YIELD_COHORTS))
 
 
 # --- payment feed ------------------------------------------------------------------------------

@@ -255,8 +255,8 @@ def provision_audit(spark, tables_dir) -> DataFrame:
 
 def cohort_cashflows(spark, tables_dir) -> DataFrame:
     r = _run(spark, tables_dir)
-    tv = returns.terminal_value_haircut(r.portfolio, r.table("haircuts"))
-    return returns.cohort_cashflows(r.portfolio, tv, r.as_of)
+    flows = returns.cash_flows(r.portfolio)
+    return returns.cohort_cashflows(flows, returns.terminal_value_haircut(returns.remaining_book(flows), r.table("haircuts")), r.as_of)
 
 
 def cohort_xirr(spark, tables_dir) -> DataFrame:
@@ -274,12 +274,6 @@ def contract_xirr(spark, tables_dir) -> DataFrame:
     return returns.contract_xirr(r.portfolio, r.as_of)
 
 
-def cashflow_matrix(spark, tables_dir) -> DataFrame:
-    r = _run(spark, tables_dir)
-    tv = returns.terminal_value_haircut(r.portfolio, r.table("haircuts"))
-    return returns.cashflow_matrix(returns.cohort_cashflows(r.portfolio, tv, r.as_of), tv)
-
-
 def haircut_stress_xirr(spark, tables_dir) -> DataFrame:
     r = _run(spark, tables_dir)
     return returns.haircut_stress_xirr(r.portfolio, r.as_of)
@@ -287,7 +281,7 @@ def haircut_stress_xirr(spark, tables_dir) -> DataFrame:
 
 def cohort_yield(spark, tables_dir) -> DataFrame:
     r = _run(spark, tables_dir)
-    return returns.cohort_yield_report(r.with_terms(r.portfolio), r.as_of, r.table("haircuts"), r.table("provisions"))
+    return returns.cohort_yield_report(returns.cash_flows(r.with_terms(r.portfolio)), r.as_of, r.table("haircuts"), r.table("provisions"))
 
 
 # --- early default and loss --------------------------------------------------------------------
@@ -341,19 +335,11 @@ def collection_curve(spark, tables_dir) -> DataFrame:
     return vintage.collection_curve(r.portfolio, r.as_of)
 
 
-def collection_triangle(spark, tables_dir) -> DataFrame:
-    return vintage.vintage_triangle(collection_curve(spark, tables_dir), "pct")
-
-
 def par_vintage(spark, tables_dir) -> DataFrame:
     r = _run(spark, tables_dir)
     return vintage.par_vintage(r.portfolio, r.as_of, r.over_days)
 
 
-def par_triangle(spark, tables_dir) -> DataFrame:
-    return vintage.vintage_triangle(par_vintage(spark, tables_dir), "pct")
-
-
 def par_vintage_by_product(spark, tables_dir) -> DataFrame:
     r = _run(spark, tables_dir)
     return vintage.par_vintage(r.portfolio_with(products=[PAR_PRODUCT]), r.as_of, r.over_days)
@@ -390,11 +376,6 @@ def payment_waterfall(spark, tables_dir) -> DataFrame:
     return waterfall.payment_waterfall(payment_components(spark, tables_dir))
 
 
-def waterfall_matrix(spark, tables_dir) -> DataFrame:
-    r = _run(spark, tables_dir)
-    return waterfall.waterfall_matrix(waterfall.payment_components(r.portfolio), r.portfolio)
-
-
 # --- concentration -----------------------------------------------------------------------------
 
 def portfolio_kpis(spark, tables_dir) -> DataFrame:

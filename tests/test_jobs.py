@@ -1,11 +1,12 @@
 """Stored jobs: per-date replacement, idempotent merge, resumable refresh."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tapewise.operators import feed
+from tapewise.operators import feed, returns, waterfall
 from tapewise.operators.snapshot import SNAPSHOT_COLUMNS
 from tapewise.plans import jobs, reports
 from tapewise.plans.run import PortfolioRun
@@ -133,3 +134,15 @@ def test_balance_movement_closes_and_chains(spark, odd_dir):
         assert r["opening"] + r["originated"] - r["collected"] + r["fines"] - r["discounts"] == pytest.approx(r["closing"])
     assert [r["opening"] for r in rows[1:]] == pytest.approx([r["closing"] for r in rows[:-1]])
     assert all(r["lost"] <= r["start_balance"] for r in reports.provision_backtest(spark, odd_dir).collect())
+
+
+def test_reports_over_cohorts_read_the_tape_at_most_three_times(spark, small_dir, tmp_path):
+    run = PortfolioRun(spark, small_dir)
+    first_steps = [returns.cash_flows(run.with_terms(run.portfolio)), waterfall.waterfall_totals(run.portfolio)]
+    for df in first_steps:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        # A subquery is printed wherever it is used, but runs once.
+        assert len(set(re.findall(r"FileScan parquet \[[^]]*contract_id[^]]*]|FileScan parquet \[[^]]*product[^]]*]", plan))) == 3
+    # What follows reads only the small tables that these are stored in.
+    for job in (jobs.cashflow_matrix, jobs.waterfall_matrix, jobs.cohort_yield_report):
+        assert not [f for f in job(spark, small_dir, root=str(tmp_path)).inputFiles() if "installments" in f]

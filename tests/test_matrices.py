@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tapewise.plans import reports
+from tapewise.plans import jobs, reports
 
 
 def test_cashflow_matrix_matches_flows(spark, small_dir):
-    m = reports.cashflow_matrix(spark, small_dir)
+    m = jobs.cashflow_matrix(spark, small_dir)
     flows = reports.cohort_cashflows(spark, small_dir)
     tv = {r.cohort.strftime("%Y-%m"): r.terminal_value for r in reports.terminal_value_haircut(spark, small_dir).collect()}
     body = m.where(F.col("row") == "flow")
@@ -21,7 +21,7 @@ def test_cashflow_matrix_matches_flows(spark, small_dir):
 
 
 def test_waterfall_matrix_totals(spark, small_dir):
-    m = reports.waterfall_matrix(spark, small_dir)
+    m = jobs.waterfall_matrix(spark, small_dir)
     cohorts = [c for c in m.columns if c not in ("macro", "micro", "status_ord")]
     rows = {r.micro: r.asDict() for r in m.collect()}
     status = [r for k, r in rows.items() if k not in ("allocated", "original_face")]
@@ -33,7 +33,7 @@ def test_waterfall_matrix_totals(spark, small_dir):
 
 @pytest.mark.parametrize("triangle,curve", [("collection_triangle", "collection_curve"), ("par_triangle", "par_vintage")])
 def test_triangles_match_curves(spark, small_dir, triangle, curve):
-    tri = {r.cohort: r.asDict() for r in getattr(reports, triangle)(spark, small_dir).collect()}
+    tri = {r.cohort: r.asDict() for r in getattr(jobs, triangle)(spark, small_dir).collect()}
     cells = getattr(reports, curve)(spark, small_dir).collect()
     for r in cells:
         assert tri[r.cohort][f"mob_{r.mob}"] == pytest.approx(r.pct)
