@@ -75,10 +75,22 @@ def exact_copies(docs: DataFrame, identifiers: dict = IDENTIFIERS) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """`docs` without the documents that `exact_copies` does not keep; all columns stay."""
-    dropped = stored(exact_copies(docs).where("not kept")
-                     .select(F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_sha256")).distinct(), "copies")
+    """One document of each text of `docs`, as `exact_copies` keeps it; all columns stay.
+
+    Of rows that repeat both doc_id and text, any one stays.
+    """
+    copies = stored(exact_copies(docs).groupBy("doc_id", "text_sha256", "kept").count()
+                    .where("not kept or count > 1")
+                    .select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_sha256"), "kept"), "copies")
     # An id may be missing or stand for several texts, so the text counts too.
-    is_dropped = (F.col("doc_id").eqNullSafe(F.col("dropped_id"))
-                  & (F.sha2(normalised(F.col("text")), 256) == F.col("dropped_sha256")))
-    return docs.join(dropped, is_dropped, "left_anti")
+    is_copy = (F.col("doc_id").eqNullSafe(F.col("copy_id"))
+               & (F.sha2(normalised(F.col("text")), 256) == F.col("copy_sha256")))
+    once = docs.join(copies, is_copy, "left_anti")
+    repeated = copies.where("kept")
+    if repeated.isEmpty():
+        return once
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    again = (docs.join(repeated, is_copy, "left_semi")
+             .select(whole, F.col("doc_id").alias("id"), F.sha2(normalised(F.col("text")), 256).alias("sha256"))
+             .dropDuplicates(["id", "sha256"]).select("row.*"))
+    return once.union(again)

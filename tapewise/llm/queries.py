@@ -46,7 +46,7 @@ def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     return (source_mix.words_taken(read_table(spark, tables_dir, "documents"))
-            .select("doc_id", "size", "source_size", "target", "taken", "source"))
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "shards"))
 
 
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Mixing sources to target weights in blocks of words.
 
 The words of each source form one long stream, cut into blocks of fixed length.
-A source's target says how many blocks it gives, a fixed number and not a random
-draw, so small sources meet their targets too.  A pseudorandom permutation of the
-source's block numbers maps these slots to blocks: a source asked for less than it has gives a random part
-of itself, one asked for more repeats whole passes first.
+A source's target says how many blocks it gives in all, and a multinomial draw
+deals them out to the shards of the output, so that small sources meet their
+targets too and every shard is a mix of its own.  A pseudorandom permutation of
+the source's block numbers maps these slots to blocks: a source asked for less
+than it has gives a random part of itself, one asked for more repeats whole
+passes first.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ STREAM_PARTS = 1024
 # Slots are generated in runs of this many.
 SLOT_RUN = 4096
 SHUFFLE_ROUNDS = 24
+# Blocks of an output shard on average.
+SHARD_BLOCKS = 4096
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
@@ -71,8 +75,8 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0)
     """(documents, pieces) of the mix.
 
     documents: doc_id, text_hash, size, source, source_size, target, one row for each of `docs`.
-    pieces: doc_id, text_hash, pass, first_word, n_words, one row for each stretch of a
-    document that the mix takes; words count from 0, passes over a source from 0.
+    pieces: doc_id, text_hash, shard, pass, first_word, n_words, one row for each part of
+    a document in a block that the mix takes; words count from 0, passes over a source from 0.
 
     A null text has no words and a null source is a source of its own.  Texts that
     share a doc_id, or have none, are told apart by text_hash; rows that repeat
@@ -109,42 +113,66 @@ def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0)
             .where("n_slots > 0")
             .withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("n_slots") - 1) / SLOT_RUN))))
             .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "slot_source", "run"))
+    n_shards = F.ceil(targets.agg(F.sum("target")).scalar() / (block_words * SHARD_BLOCKS))
     slots = (runs.withColumn("slot", F.explode(F.sequence(
         F.col("run") * SLOT_RUN, F.least((F.col("run") + 1) * SLOT_RUN, F.col("n_slots")) - 1)))
-        .select("slot_source", F.floor(F.col("slot") / F.col("n_blocks")).cast("int").alias("pass"),
+        # An even choice of a shard for each slot is a multinomial draw of the source's counts per shard.
+        .select("slot_source", F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "slot_source", "slot"), n_shards).alias("shard"),
+                F.floor(F.col("slot") / F.col("n_blocks")).cast("int").alias("pass"),
                 permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"),
                          F.xxhash64(F.lit(seed), "slot_source")).alias("slot_block")))
     # Slots grow with the words although they start from few rows, so they must not be broadcast.
     pieces = (blocks.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("slot_source")) & (block == F.col("slot_block")))
-              .select("doc_id", "text_hash", "pass", "first_word", "n_words"))
+              .select("doc_id", "text_hash", "shard", "pass", "first_word", "n_words"))
     goal = targets.select(F.col("source").alias("s"), "source_size", "target")
     return sizes.join(goal, F.col("source").eqNullSafe(F.col("s"))).drop("s"), pieces
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, size, source, source_size, target and `taken`, the words the mix takes of it."""
+    """Per document: doc_id, size, source, source_size, target, `taken`, the words the mix takes of it, and `shards`, where to."""
     documents, pieces = mixed_blocks(docs)
-    taken = pieces.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.sum("n_words").alias("taken"))
+    taken = pieces.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(
+        F.sum("n_words").alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     return documents.join(taken, same, "left").drop("id", "hash", "text_hash").fillna(0, "taken")
 
 
+def _cut_out(docs: DataFrame, stretches: DataFrame) -> DataFrame:
+    """(row, text, part) for each of `stretches` (id, hash, parts): a row of `docs` and the words it names.
+
+    A part has first_word and n_words.  White space stays with the word before it.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col("doc_id").alias("doc"), F.xxhash64("text").alias("text_hash"))
+    words = F.regexp_extract_all(F.col("row")["text"], F.lit(rf"{WORD}\s*"), F.lit(0))
+    some = F.slice("words", (F.col("part.first_word") + 1).cast("int"), F.col("part.n_words").cast("int"))
+    return (rows.join(stretches, F.col("doc").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+            .select("row", words.alias("words"), F.explode("parts").alias("part"))
+            .select("row", F.array_join(some, "").alias("text"), "part"))
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents, with the columns of `docs`.
 
-    A document appears once for each pass that takes words of it, and its text
-    is what the pass takes, in the document's order; documents that no pass
-    takes are gone.  White space stays with the word before it.
+    Blocks of a document that follow one another in the same pass are joined
+    again, so each row is an unbroken stretch of its document: one taken whole
+    stays whole, and no text has a hole.  Documents that no pass takes are gone.
     """
     _, pieces = mixed_blocks(docs)
-    passes = (pieces.groupBy("doc_id", "text_hash", "pass")
-              .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("stretches"))
-              .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list("stretches").alias("passes")))
-    words = F.regexp_extract_all(F.col("text"), F.lit(rf"{WORD}\s*"), F.lit(0))
-    text = F.array_join(F.flatten(F.transform(
-        F.col("stretches"), lambda x: F.slice(F.col("words"), (x["first_word"] + 1).cast("int"),
-                                              x["n_words"].cast("int")))), "")
-    rest = [c for c in docs.columns if c != "text"]
-    return (docs.join(passes, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash")))
-            .select(*rest, words.alias("words"), F.explode("passes").alias("stretches"))
-            .select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns]))
+    order = Window.partitionBy("doc_id", "text_hash").orderBy("pass", "first_word", "shard")
+    follows = (F.lag("pass").over(order) == F.col("pass")) & (F.lag(F.col("first_word") + F.col("n_words")).over(order) == F.col("first_word"))
+    stretches = (pieces.withColumn("starts", (~F.coalesce(follows, F.lit(False))).cast("int"))
+                 .withColumn("stretch", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                 .groupBy("doc_id", "text_hash", "stretch").agg(F.min("first_word").alias("first_word"), F.sum("n_words").alias("n_words"))
+                 .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+                 .agg(F.collect_list(F.struct("first_word", "n_words")).alias("parts")))
+    return _cut_out(docs, stretches).select(
+        *[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+
+
+def mixed_shards(docs: DataFrame) -> DataFrame:
+    """The mix as shards of blocks: shard, doc_id, source, pass, first_word, text, one row for each document in a block."""
+    _, pieces = mixed_blocks(docs)
+    parts = (pieces.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+             .agg(F.collect_list(F.struct("shard", "pass", "first_word", "n_words")).alias("parts")))
+    return _cut_out(docs, parts).select("part.shard", "row.doc_id", "row.source", "part.pass", "part.first_word", "text")
