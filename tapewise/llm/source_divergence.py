@@ -17,6 +17,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ MARKING_TERMS = 10
 UNIT = 1_000_000_000
 PRIOR = 2
 # A task hands its term counts on when it holds so many.
-COUNTS_HELD = 300_000
+COUNTS_HELD = 500_000
 # Numbers in one block of the table of terms and sources.
 BLOCK_CELLS = 1_000_000
 
@@ -43,15 +44,16 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """
     def emptied(groups):
         for (lang, source), (n, n_docs) in groups.items():
-            terms = list(n)
-            yield pd.DataFrame({"lang": lang, "source": source, "term": terms, "n": list(n.values()),
-                                "n_docs": [n_docs[t] for t in terms]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(n)), pa.array([source] * len(n)), pa.array(n.keys(), pa.binary()),
+                 pa.array(n.values(), pa.int64()), pa.array(map(n_docs.__getitem__, n), pa.int64())],
+                ["lang", "source", "term", "n", "n_docs"])
         groups.clear()
 
     def count(batches):
         groups, held = defaultdict(lambda: (Counter({b"": 0}), Counter())), 0
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+            for lang, source, text in zip(*[c.to_pylist() for c in batch.columns]):
                 n, n_docs = groups[lang, source]
                 terms = text.translate(_LETTERS).split()
                 held -= len(n)
@@ -65,7 +67,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     column = lambda c: F.coalesce(c, F.lit(""))
     return (docs.select(column("lang").alias("lang"), column("source").alias("source"), column("text").cast("binary").alias("text"))
-            .mapInPandas(count, "lang string, source string, term binary, n long, n_docs long")
+            .mapInArrow(count, "lang string, source string, term binary, n long, n_docs long")
             .groupBy("lang", "source", F.col("term").cast("string").alias("term"))
             .agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
 
