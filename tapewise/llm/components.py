@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.llm.storage import stored
+from tapewise.llm.storage import discard, stored
 
 
 def _to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -29,13 +29,18 @@ def components(edges: DataFrame) -> DataFrame:
     neighbours is one aggregate and a join, never one group in memory.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
+    before = last = None
     while True:
         edges = stored(edges, "edges")
+        if last is not None:
+            discard(last)
+        last = edges
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b")).distinct()
+            found = stored(edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                edges.select("b", "b")).distinct(), "components")
+            discard(edges)
+            return found
         before = state
         both_ways = edges.union(edges.select("b", "a"))
         downwards = _to_least(both_ways, larger_only=True).where("a > b").distinct()

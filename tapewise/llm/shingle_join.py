@@ -8,8 +8,8 @@ The join works on a matrix of shingles and groups instead of single documents:
 3. Each group stores the union of its members' rarest shingles.  A document
    that links to another shares one of its rarest shingles with it, so a group
    whose union holds none of them has no overlap worth a look.
-4. Only groups that pass this bound are opened.  Bit sketches of their members
-   bound how much two sets differ, and the texts of what is left are compared.
+4. Only groups that pass this bound are opened.  Sketches of their members bound
+   how much two sets differ, and the texts of what is left are compared.
 
 Members of one group are connected already, so however large a group of near
 copies is, the join never looks at all its pairs.
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.llm.components import components
-from tapewise.llm.storage import stored
+from tapewise.llm.storage import discard, stored
 
 # Leaders that each document is compared with while groups form.
 LEADERS = 6
@@ -103,7 +103,7 @@ def _counter(found: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per row of `docs`: doc_id, n_shingles, digest of the set, leads (its min-hashes), rare, sketch and common.
+    """Per row of `docs`: doc_id, n_shingles, digest of the set, leads (its min-hashes), rare, sketch, common and spread.
 
     `rare` are the set's rarest shingles, so many that any set linked to this one
     holds at least one of them.  All sets rank shingles by the same counters,
@@ -115,11 +115,12 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, words))
 
     bits = 64 * SKETCH_WORDS
+    columns = ["n_shingles", "digest", "leads", "rare", "sketch", "common", "spread"]
 
     def row(text):
         found = shingles(text, words)
         if not len(found):
-            return 0, None, [], [], [], 0.0
+            return 0, None, [], [], [], 0.0, None
         known = counts.value[_counter(found)]
         order = np.lexsort((found, known))
         most_absent = len(found) - -(-percent * len(found) // 100)
@@ -127,18 +128,52 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 [int((found * f).min()) >> 1 for f in LEADER_FACTORS],
                 found[order[:most_absent + 1]].view(np.int64),
                 np.packbits(np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(np.int64),
-                float(known[order[:most_absent + 1]].mean()))
+                float(known[order[:most_absent + 1]].mean()), spread(found))
 
     def describe(batches):
         for batch in batches:
             for i in range(0, len(batch), 500):
                 some = batch.iloc[i:i + 500]
-                rows = pd.DataFrame([row(t) for t in some["text"]], columns=["n_shingles", "digest", "leads", "rare", "sketch", "common"])
+                rows = pd.DataFrame([row(t) for t in some["text"]], columns=columns)
                 yield pd.concat([some["doc_id"].reset_index(drop=True), rows], axis=1)
 
     return docs.select("doc_id", "text").mapInPandas(
         describe, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, digest binary, "
-                  "leads array<long>, rare array<long>, sketch array<long>, common double")
+                  "leads array<long>, rare array<long>, sketch array<long>, common double, spread binary")
+
+
+def spread(found: np.ndarray) -> bytes:
+    """How many shingles of a set fall to each of its counters, about four to each; at most 255 count."""
+    counters = 1 << max(6, (len(found) // 4).bit_length())
+    return np.minimum(np.bincount((found & np.uint64(counters - 1)).astype(np.int64), minlength=counters), 255).astype(np.uint8).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A lower bound of the number of shingles in one of two sets only, from their spreads."""
+    x, y = sorted((np.frombuffer(s, np.uint8).astype(np.int64) for s in (a, b)), key=len)
+    # A counter of the shorter spread holds what falls to several of the longer one.
+    return int(np.abs(x - y.reshape(-1, len(x)).sum(axis=0)).sum())
+
+
+def may_link(both, differ, percent: int):
+    """Whether two sets can link that have `both` shingles together and differ in at least `differ`.
+
+    Sets of n and m shingles that differ in d have a similarity of (n + m - d) / (n + m + d).
+    """
+    return (both - differ) * 100 >= (both + differ) * percent
+
+
+def plausible(classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The `pairs` (a, b) of doc_ids that may link by the spreads of their sets, much shorter than their texts."""
+    end = lambda c: classes.select(F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("spread").alias(f"spread_{c}"))
+
+    def compare(batches):
+        for batch in batches:
+            both = batch["n_a"] + batch["n_b"]
+            differ = np.array([least_difference(a, b) for a, b in zip(batch["spread_a"], batch["spread_b"])], np.int64)
+            yield batch.loc[may_link(both, differ, percent), ["a", "b"]]
+
+    return pairs.join(end("a"), "a").join(end("b"), "b").mapInPandas(compare, pairs.select("a", "b").schema)
 
 
 def confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -169,10 +204,13 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     a doc_id share its links.  A row without a doc_id takes the component of
     documents with the same set, if any, else null.
     """
-    sets = stored(shingle_sets(docs, words, percent), "shingle-sets")
-    firsts = stored(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-                    .where("doc_id is not null"), "shingle-classes")
-    classes = sets.join(firsts, ["digest", "doc_id"], "left_semi").withColumnRenamed("n_shingles", "n")
+    described = stored(shingle_sets(docs, words, percent), "shingle-sets")
+    firsts = stored(described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+                    .where("doc_id is not null"), "set-firsts")
+    classes = stored(described.join(firsts, ["digest", "doc_id"], "left_semi").dropDuplicates(["digest", "doc_id"])
+                     .withColumnRenamed("n_shingles", "n"), "shingle-classes")
+    sets = stored(described.select("doc_id", "n_shingles", "digest"), "set-digests")
+    discard(described)
     alike = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
     # The least edited copy leads for every other min-hash, and documents chosen by a hash for the rest.
@@ -184,8 +222,10 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                .where("followers > 1").select("turn", "lead", "x.b", "x.m"))
     pairs = (near.join(leaders, ["turn", "lead"]).where((F.col("doc_id") != F.col("b")) & alike(F.col("n"), F.col("m")))
              .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct())
-    links = stored(confirmed(docs, stored(pairs, "leader-pairs"), words, percent), "leader-links")
-    groups = stored(components(links), "groups")
+    pairs = stored(plausible(classes, pairs, percent), "leader-pairs")
+    leader_links = stored(confirmed(docs, pairs, words, percent), "leader-links")
+    discard(pairs)
+    groups = components(leader_links)
 
     members = (classes.join(groups, F.col("doc_id") == F.col("node"), "left")
                .select("doc_id", "n", F.coalesce("component", "doc_id").alias("group"), F.explode("rare").alias("shingle")))
@@ -196,14 +236,16 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                     "opened-groups")
     other = opened.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "n", "group", *sketches)])
     differ = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in sketches)
-    # Sets of n and m shingles that differ in d have a similarity of (n + m - d) / (n + m + d).
-    both = F.col("n") + F.col("other_n")
     pairs = (opened.join(other, "shingle")
              .where((F.col("group") < F.col("other_group")) & alike(F.col("n"), F.col("other_n"))
-                    & ((both - differ) * 100 >= (both + differ) * percent))
+                    & may_link(F.col("n") + F.col("other_n"), differ, percent))
              .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")).distinct())
-    links = links.union(confirmed(docs, stored(pairs, "opened-pairs"), words, percent))
-    found = stored(components(links), "components")
+    pairs = stored(plausible(classes, pairs, percent), "opened-pairs")
+    discard(opened, groups)
+    links = stored(leader_links.union(confirmed(docs, pairs, words, percent)), "links")
+    discard(pairs, leader_links)
+    found = components(links)
+    discard(links, classes)
 
     same_set = firsts.select(F.col("digest").alias("set"), F.col("doc_id").alias("first"))
     return (sets.select("doc_id", "n_shingles", "digest").join(same_set, F.col("digest") == F.col("set"), "left")
@@ -212,7 +254,13 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` with one document of each component, the one with the least doc_id; all columns stay."""
-    dropped = stored(shingle_groups(docs, words, percent).where("doc_id != component_id")
-                     .select("doc_id").distinct(), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """`docs` with one document of each component, the one with the least doc_id; all columns stay.
+
+    Documents without a doc_id, which is a number, take part under one made of their text.
+    """
+    # Made-up ids are the largest, so that a document with an id of its own stays first.
+    own = F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 3) + F.lit(3 << 61)).cast("long")
+    named = docs.select(own.alias("doc_id"), "text")
+    dropped = stored(shingle_groups(named, words, percent).where("doc_id != component_id")
+                     .select(F.col("doc_id").alias("dropped_id")).distinct(), "near-copies")
+    return docs.join(dropped, own == F.col("dropped_id"), "left_anti")

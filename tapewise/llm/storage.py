@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from tapewise.session import work_dir
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written once as Parquet in the shared work folder and read back.
@@ -18,4 +21,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{work_dir(df.sparkSession)}/corpus/{name}-{uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that `stored` returned, once nothing reads them any more."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
