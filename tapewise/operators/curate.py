@@ -16,17 +16,16 @@ def trimmed(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-@F.pandas_udf(T.StringType())
-def composed(text: pd.Series) -> pd.Series:
-    """Text in composed Unicode form (NFC), for which Spark has no function of its own."""
-    return text.map(lambda t: t and unicodedata.normalize("NFC", t))
-
-
 def spellings(tape: DataFrame) -> DataFrame:
     """(sector, unified) for every sector that is not in composed form, white space around it removed.
 
-    Only distinct values pass through Python, and only those with characters beyond ASCII.
+    Spark has no function for the composed form (NFC).  Only distinct values pass
+    through Python, and only those with characters beyond ASCII.
     """
+    @F.pandas_udf(T.StringType())
+    def composed(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: unicodedata.normalize("NFC", t))
+
     sectors = tape.select(trimmed(F.col("sector")).alias("sector")).where(F.col("sector").rlike(r"[^\x00-\x7F]")).distinct()
     return sectors.withColumn("unified", composed("sector")).where("unified != sector")
 

@@ -142,7 +142,7 @@ def test_reports_over_cohorts_read_the_tape_at_most_three_times(spark, small_dir
     for df in first_steps:
         plan = df._jdf.queryExecution().executedPlan().toString()
         # A subquery is printed wherever it is used, but runs once.
-        assert len(set(re.findall(r"FileScan parquet \[[^]]*contract_id[^]]*]|FileScan parquet \[[^]]*product[^]]*]", plan))) == 3
+        assert len(set(re.findall(r"FileScan parquet \[[^]]*contract_id[^]]*]|FileScan parquet \[[^]]*product[^]]*]", plan))) <= 3
     # What follows reads only the small tables that these are stored in.
     for job in (jobs.cashflow_matrix, jobs.waterfall_matrix, jobs.cohort_yield_report):
         assert not [f for f in job(spark, small_dir, root=str(tmp_path)).inputFiles() if "installments" in f]
