@@ -10,7 +10,7 @@ itself runs on the executors (`functions.xirr`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewise.functions import buckets
@@ -113,21 +113,40 @@ def provision_audit(portfolio: DataFrame, provisions: DataFrame | None = None) -
                       (F.col("residual_pv_total") - prov).alias("recovery"))
 
 
-def cohort_cashflows(flows: DataFrame, terminal: DataFrame, as_of) -> DataFrame:
-    """Net daily flows per cohort from `cash_flows`, with the terminal value at the reference date.
+def after_haircut(flows: DataFrame, haircuts: DataFrame | None = None) -> DataFrame:
+    """`cash_flows` with the remaining book reduced by each cohort's haircut (0 if none)."""
+    if haircuts is None:
+        return flows
+    # One row per calendar month at most, so the table is always small.
+    hc = haircuts.select(F.col("cohort").alias("_hc_cohort"), F.col("haircut_pct").alias("_hc"))
+    return _reduced(flows.join(F.broadcast(hc), F.col("cohort") == F.col("_hc_cohort"), "left"),
+                    F.coalesce("_hc", F.lit(0.0))).drop("_hc_cohort", "_hc")
+
+
+def after_provision(flows: DataFrame, provisions: DataFrame | None = None) -> DataFrame:
+    """`cash_flows` with the remaining book reduced by the provision of each contract bucket."""
+    return _reduced(with_provision_rate(flows, provisions), F.col("provision_pct")).drop("provision_pct")
+
+
+def _reduced(flows: DataFrame, percent: Column) -> DataFrame:
+    left = F.when(F.col("kind") == REST, F.col("amount") * (1 - percent / 100.0)).otherwise(F.col("amount"))
+    return flows.withColumn("amount", left)
+
+
+def cohort_cashflows(flows: DataFrame, as_of, keys=("cohort",)) -> DataFrame:
+    """Net daily flows per cohort (or `keys`) from `cash_flows`, what remains of the book at the reference date.
 
     `t0` is the cohort's first origination.  Disbursements land at their day less
-    `t0`, payments on or after `t0` at `max(1, pay_date - t0)` and the terminal
-    value at `max(1, as_of - t0)`.
+    `t0`, payments on or after `t0` at `max(1, pay_date - t0)` and the remaining
+    book at `max(1, as_of - t0)`.
     """
-    t0 = flows.groupBy("cohort").agg(F.min("first_day").alias("t0"))
-    value = terminal.select("cohort", F.lit("tv").alias("kind"), as_date(as_of).alias("day"), F.col("terminal_value").alias("amount"))
-    dated = flows.where(F.col("kind") != REST).select("cohort", "kind", "day", "amount").unionByName(value).join(t0, "cohort")
+    dated = flows.where(F.col("cohort").isNotNull()).withColumns({
+        "t0": F.min("first_day").over(Window.partitionBy("cohort")),
+        "day": F.when(F.col("kind") == REST, as_date(as_of)).otherwise(F.col("day"))})
     days = F.datediff(F.col("day"), F.col("t0"))
     offset = F.when(F.col("kind") == OUT, days).otherwise(F.greatest(F.lit(1), days))
-    keep = (F.col("kind") != IN) | (F.col("day") >= F.col("t0"))
-    return (dated.where(keep & F.col("cohort").isNotNull()).groupBy("cohort", offset.alias("offset"))
-            .agg(F.sum("amount").alias("amount")))
+    return (dated.where((F.col("kind") != IN) | (F.col("day") >= F.col("t0")))
+            .groupBy(*keys, offset.alias("offset")).agg(F.sum("amount").alias("amount")))
 
 
 def grouped_xirr(flows: DataFrame, keys: list[str]) -> DataFrame:
@@ -137,36 +156,25 @@ def grouped_xirr(flows: DataFrame, keys: list[str]) -> DataFrame:
     return with_xirr(arr, "fl", "rate", "status").drop("fl")
 
 
-def _cohort_xirr(flows: DataFrame, terminal: DataFrame, as_of) -> DataFrame:
-    x = grouped_xirr(cohort_cashflows(flows, terminal, as_of), ["cohort"])
-    return x.select("cohort", (F.col("rate") * 100.0).alias("xirr_pct"), "status")
+def _cohort_xirr(flows: DataFrame, as_of, keys=("cohort",)) -> DataFrame:
+    x = grouped_xirr(cohort_cashflows(flows, as_of, keys), list(keys))
+    return x.select(*keys, (F.col("rate") * 100.0).alias("xirr_pct"), "status")
 
 
 def cohort_xirr(portfolio: DataFrame, as_of, haircuts: DataFrame | None = None) -> DataFrame:
     """Annual yield per cohort in percent, with the terminal value after haircuts."""
-    flows = cash_flows(portfolio)
-    return _cohort_xirr(flows, terminal_value_haircut(remaining_book(flows), haircuts), as_of)
+    return _cohort_xirr(after_haircut(cash_flows(portfolio), haircuts), as_of)
 
 
 def cohort_xirr_provisioned(portfolio: DataFrame, as_of, provisions: DataFrame | None = None) -> DataFrame:
     """Annual yield per cohort in percent, with the terminal value after provisions."""
-    flows = cash_flows(portfolio)
-    return _cohort_xirr(flows, terminal_value_provisioned(remaining_book(flows), provisions), as_of)
+    return _cohort_xirr(after_provision(cash_flows(portfolio), provisions), as_of)
 
 
 def haircut_stress_xirr(portfolio: DataFrame, as_of, scenarios=(0.0, 10.0, 25.0, 50.0)) -> DataFrame:
     """Cohort yields under uniform haircuts of the terminal value, one row per cohort and scenario."""
-    flows = cash_flows(portfolio)
-    book = remaining_book(flows).groupBy("cohort").agg(F.sum("residual_pv").alias("rpv"), F.min("first_day").alias("t0"))
-    scenario = F.explode(F.array(*[F.lit(float(s)) for s in scenarios])).alias("haircut_pct")
-    at_end = book.where("cohort is not null").select(
-        "cohort", scenario, F.greatest(F.lit(1), F.datediff(as_date(as_of), F.col("t0"))).alias("offset"), "rpv")
-    at_end = at_end.select("cohort", "haircut_pct", "offset", (F.col("rpv") * (1 - F.col("haircut_pct") / 100.0)).alias("amount"))
-    nothing = book.select("cohort", F.lit(0.0).alias("terminal_value"))
-    dated = cohort_cashflows(flows, nothing, as_of).select("cohort", scenario, "offset", "amount")
-    both = dated.unionByName(at_end).groupBy("cohort", "haircut_pct", "offset").agg(F.sum("amount").alias("amount"))
-    out = grouped_xirr(both, ["cohort", "haircut_pct"])
-    return out.select("cohort", "haircut_pct", (F.col("rate") * 100.0).alias("xirr_pct"), "status")
+    each = cash_flows(portfolio).select("*", F.explode(F.array(*[F.lit(float(s)) for s in scenarios])).alias("haircut_pct"))
+    return _cohort_xirr(_reduced(each, F.col("haircut_pct")), as_of, ("cohort", "haircut_pct"))
 
 
 def contract_xirr(portfolio: DataFrame, as_of) -> DataFrame:
@@ -221,9 +229,10 @@ def cohort_yield_report(flows: DataFrame, as_of, haircuts: DataFrame | None = No
     """Per cohort of `cash_flows`: volumes, both terminal values and both annual yields with their statuses."""
     book = remaining_book(flows)
     out = book.groupBy("cohort").agg(F.sum("face").alias("face_total"), F.sum("acquisition").alias("acquisition_total"))
-    for name, terminal in (("haircut", terminal_value_haircut(book, haircuts)),
-                           ("provisioned", terminal_value_provisioned(book, provisions))):
-        rate = _cohort_xirr(flows, terminal, as_of)
+    for name, terminal, after in (
+            ("haircut", terminal_value_haircut(book, haircuts), after_haircut(flows, haircuts)),
+            ("provisioned", terminal_value_provisioned(book, provisions), after_provision(flows, provisions))):
+        rate = _cohort_xirr(after, as_of)
         out = (out.join(terminal.select("cohort", F.col("terminal_value").alias(f"tv_{name}")), "cohort", "left")
                .join(rate.select("cohort", F.col("xirr_pct").alias(f"xirr_{name}_pct"), F.col("status").alias(f"status_{name}")),
                      "cohort", "left"))

@@ -201,7 +201,7 @@ def cashflow_matrix(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, r
     r = PortfolioRun(spark, tables_dir, as_of=as_of, **settings)
     flows = _kept(returns.cash_flows(r.portfolio), f"{output_root(spark, root, tables_dir)}/cashflow_matrix/flows")
     terminal = returns.terminal_value_haircut(returns.remaining_book(flows), r.table("haircuts"))
-    return returns.cashflow_matrix(returns.cohort_cashflows(flows, terminal, as_of), terminal, _cohorts(flows))
+    return returns.cashflow_matrix(returns.cohort_cashflows(returns.after_haircut(flows, r.table("haircuts")), as_of), terminal, _cohorts(flows))
 
 
 def waterfall_matrix(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None, **settings) -> DataFrame:

@@ -255,8 +255,7 @@ def provision_audit(spark, tables_dir) -> DataFrame:
 
 def cohort_cashflows(spark, tables_dir) -> DataFrame:
     r = _run(spark, tables_dir)
-    flows = returns.cash_flows(r.portfolio)
-    return returns.cohort_cashflows(flows, returns.terminal_value_haircut(returns.remaining_book(flows), r.table("haircuts")), r.as_of)
+    return returns.cohort_cashflows(returns.after_haircut(returns.cash_flows(r.portfolio), r.table("haircuts")), r.as_of)
 
 
 def cohort_xirr(spark, tables_dir) -> DataFrame:

@@ -124,9 +124,9 @@ def test_first_row_semantics_ignore_physical_order(spark, small_dir):
     a = origination.originated_volume(base.portfolio).first()
     b = origination.originated_volume(other.portfolio).first()
     assert (a.originated, a.contracts) == (pytest.approx(b.originated), b.contracts)
-    fa = sorted(returns.cohort_cashflows(returns.cash_flows(base.portfolio), returns.terminal_value_haircut(base.portfolio), base.as_of)
+    fa = sorted(returns.cohort_cashflows(returns.cash_flows(base.portfolio), base.as_of)
                 .collect())
-    fb = sorted(returns.cohort_cashflows(returns.cash_flows(other.portfolio), returns.terminal_value_haircut(other.portfolio), other.as_of)
+    fb = sorted(returns.cohort_cashflows(returns.cash_flows(other.portfolio), other.as_of)
                 .collect())
     assert len(fa) == len(fb)
     assert all(x.cohort == y.cohort and x.offset == y.offset and x.amount == pytest.approx(y.amount) for x, y in zip(fa, fb))

@@ -95,7 +95,7 @@ def test_terminal_values_and_flows(base):
     tvp = by(returns.terminal_value_provisioned(p), "cohort")
     assert (tv[JAN].terminal_value, tvp[JAN].terminal_value) == pytest.approx((200, 100))
     assert (tv[FEB].terminal_value, tvp[FEB].terminal_value) == pytest.approx((110, 89.5))
-    flows = returns.cohort_cashflows(returns.cash_flows(p), returns.terminal_value_haircut(p), AS_OF).where(F.col("cohort") == JAN)
+    flows = returns.cohort_cashflows(returns.cash_flows(p), AS_OF).where(F.col("cohort") == JAN)
     assert {r.offset: r.amount for r in flows.collect()} == pytest.approx(
         {0: -270, 5: -380, 31: 100, 51: 210, 65: 197, 172: 200})
 
