@@ -881,7 +881,81 @@ CONSUMER_YIELD_RUN = (
 """).replace(AS_OF, "DATE '2024-12-31'").replace("FROM provisions v", """FROM (VALUES ('current', 0.5), ('d1_30', 5), ('d31_60', 15),
   ('d61_90', 30), ('d91_120', 50), ('d121_150', 70), ('d151_180', 85), ('d181_360', 95), ('d361_plus', 100)) v(bucket, provision_pct)"""))
 
+# --- recoveries, projected collections and restated month-ends ------------------------------------
+
+
+def _balance_at(d: str) -> str:
+    paid = f"coalesce(pay_date <= {d}, false)"
+    return (f"(CASE WHEN {paid} AND paid >= curve - 0.05 THEN 0.0 "
+            f"ELSE greatest(face - CASE WHEN {paid} THEN paid ELSE 0.0 END, 0.0) END)")
+
+
+RECOVERY_AFTER_DEFAULT = with_base(f"""
+, r AS (SELECT * FROM p WHERE contract_id IS NOT NULL AND due_date IS NOT NULL),
+f AS (SELECT contract_id, min(due_date + 91) AS d FROM r
+      WHERE due_date + 91 <= {AS_OF} AND {_balance_at('(due_date + 91)')} > 0.01 GROUP BY contract_id),
+g AS (SELECT CAST(date_trunc('month', d) AS DATE) AS default_month, f.d, r.* FROM r JOIN f USING (contract_id)),
+t AS (SELECT default_month, count(DISTINCT contract_id) AS contracts, sum({_balance_at('d')}) AS exposure
+      FROM g GROUP BY default_month),
+m AS (SELECT t.*, CAST(k AS INTEGER) AS m FROM t, generate_series(0, 400) s(k)
+      WHERE default_month + to_months(CAST(k AS INTEGER)) <= {AS_OF})
+SELECT *, recovered * 100.0 / exposure AS pct FROM (SELECT m.default_month, m.m, m.contracts, m.exposure,
+  coalesce((SELECT sum(paid) FROM g WHERE g.default_month = m.default_month AND pay_date > d AND pay_date <= {AS_OF}
+            AND pay_date < m.default_month + to_months(m.m + 1)), 0.0) AS recovered FROM m) x""")
+
+COLLECTION_PROJECTION = with_base("""
+, c AS (SELECT cohort, sum(face) AS face, (2025 - year(cohort)) * 12 + 5 - month(cohort) AS age
+        FROM p WHERE cohort <= DATE '2025-05-01' GROUP BY cohort HAVING sum(face) > 0),
+k AS (SELECT CAST(x AS INTEGER) AS k FROM generate_series(0, (SELECT max(age) FROM c)) s(x)),
+step AS (SELECT c.cohort, c.face, c.age, k.k, coalesce((SELECT sum(paid) FROM p WHERE p.cohort = c.cohort AND is_paid
+           AND (year(pay_date) - year(p.cohort)) * 12 + month(pay_date) - month(p.cohort) = k.k), 0.0) AS paid
+         FROM c, k WHERE k.k <= c.age),
+typical AS (SELECT k, sum(paid) / sum(face) AS share FROM step GROUP BY k)
+SELECT c.cohort, k.k AS mob, k.k > c.age AS projected, 100.0 * (
+    coalesce((SELECT sum(paid / face) FROM step WHERE step.cohort = c.cohort AND step.k <= k.k), 0.0)
+    + coalesce((SELECT sum(share) FROM typical WHERE typical.k > c.age AND typical.k <= k.k), 0.0)) AS pct
+FROM c, k""")
+
+
+def _arrears(month_end: str, column: str, feed: str) -> str:
+    """Balance per contract bucket at a month-end on the tape with the events of `feed`."""
+    other = "restated" if column == "reported" else "reported"
+    merged = PAYMENT_FEED_UPSERT.replace("FROM payment_feed", f"FROM {feed}")
+    return (f"SELECT DATE '{month_end}' AS month_end, contract_bucket, balance AS {column}, 0.0 AS {other} FROM ("
+            f"WITH {base_for(merged, month_end).strip()} SELECT contract_bucket, balance FROM p)")
+
+
+RESTATED_MONTH_ENDS = "SELECT month_end, contract_bucket, sum(reported) AS reported, sum(restated) AS restated FROM (" + \
+    " UNION ALL BY NAME ".join(
+        _arrears(d, "reported", f"(SELECT * FROM payment_feed WHERE epoch(received_at) < epoch(DATE '{d}' + 1))")
+        + " UNION ALL BY NAME " + _arrears(d, "restated", "payment_feed")
+        for d in ("2025-10-31", "2025-11-30", "2025-12-31")) + ") x GROUP BY month_end, contract_bucket"
+
+# Per day of the feed: each installment's payment before and after that day's events.
+STORED_TAPE_DAILY_UPDATE = "WITH d AS (SELECT *, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS received_on FROM (" + \
+    PAYMENT_FEED_DEDUP + """) e),
+last AS (SELECT *, CASE WHEN event_type = 'reversed' THEN 0.0 ELSE amount END AS new_paid,
+           CASE WHEN event_type = 'reversed' THEN NULL ELSE pay_date END AS new_date FROM d
+         QUALIFY row_number() OVER (PARTITION BY received_on, contract_id, installment_no ORDER BY received_at DESC, event_id DESC) = 1),
+versions AS (
+  SELECT row_seq, received_on, new_date, new_paid FROM installments t JOIN last USING (contract_id, installment_no)
+  UNION ALL SELECT row_seq, DATE '1900-01-01', pay_date, paid FROM installments),
+steps AS (SELECT *, lag(new_date) OVER w AS old_date, lag(new_paid) OVER w AS old_paid FROM versions
+          WINDOW w AS (PARTITION BY row_seq ORDER BY received_on)),
+changed AS (SELECT received_on, count(*) AS n, sum(new_paid - old_paid) AS paid_change FROM steps
+            WHERE received_on > DATE '1900-01-01' AND (new_date IS DISTINCT FROM old_date OR new_paid IS DISTINCT FROM old_paid)
+            GROUP BY received_on)
+SELECT d.received_on, count(*) AS events,
+  count(*) FILTER (NOT EXISTS (SELECT 1 FROM installments t WHERE t.contract_id = d.contract_id
+                               AND t.installment_no = d.installment_no)) AS unmatched,
+  coalesce(any_value(n), 0) AS changed_rows, coalesce(any_value(paid_change), 0.0) AS paid_change
+FROM d LEFT JOIN changed ON changed.received_on = d.received_on GROUP BY d.received_on"""
+
 REFERENCE_SQL.update({
+    "recovery_after_default": RECOVERY_AFTER_DEFAULT,
+    "collection_projection": COLLECTION_PROJECTION,
+    "restated_month_ends": RESTATED_MONTH_ENDS,
+    "stored_tape_daily_update": STORED_TAPE_DAILY_UPDATE,
     "cohort_yield_report": COHORT_YIELD,
     "consumer_yield_run": CONSUMER_YIELD_RUN,
     "balance_movement": BALANCE_MOVEMENT,

@@ -48,7 +48,7 @@ def with_default_flags(df: DataFrame, grace_days: int = 15, over_days: int = 90)
     })
 
 
-def with_contract_flags(df: DataFrame) -> DataFrame:
+def with_contract_flags(df: DataFrame, within: str | None = None) -> DataFrame:
     """Contagion and the contract's worst delay, over all rows of each contract.
 
     All rows with a null contract id form one contract for contagion; they get
@@ -56,17 +56,20 @@ def with_contract_flags(df: DataFrame) -> DataFrame:
     that use none of its columns.
 
     Without a contract column, or without dates to be late by, each row stands alone.
+    Where `df` holds several tapes, the column `within` tells them apart.
     """
     if absent(df, "contract_id", "due_date", "pay_date"):
         return df.withColumns({
             "contract_over": F.col("installment_over"), "worst_dpd": F.col("dpd"), "is_over": F.col("installment_over"),
             "over_amount": F.when(F.col("installment_over"), F.col("balance")).otherwise(F.lit(0.0))})
     key = F.coalesce("contract_id", F.lit("\0"))
-    per_contract = df.groupBy(key.alias("_c_id")).agg(
+    keys = [key.alias("_c_id"), *([F.col(within).alias("_c_tape")] if within else [])]
+    per_contract = df.groupBy(*keys).agg(
         F.bool_or("installment_over").alias("_c_over"),
         F.max("dpd").alias("_c_worst"),
     )
-    joined = df.join(per_contract, key == F.col("_c_id"), "left")
+    same = (key == F.col("_c_id")) & (F.col(within) == F.col("_c_tape")) if within else key == F.col("_c_id")
+    joined = df.join(per_contract, same, "left")
     worst = F.when(F.col("contract_id").isNull(), F.lit(None).cast("int")).otherwise(F.col("_c_worst"))
     is_over = F.coalesce(F.col("_c_over"), F.lit(False)) & ~F.col("settled")
     return joined.withColumns({
@@ -74,7 +77,7 @@ def with_contract_flags(df: DataFrame) -> DataFrame:
         "worst_dpd": worst,
         "is_over": is_over,
         "over_amount": F.when(is_over, F.col("balance")).otherwise(F.lit(0.0)),
-    }).drop("_c_id", "_c_over", "_c_worst")
+    }).drop("_c_id", "_c_tape", "_c_over", "_c_worst")
 
 
 def with_buckets(df: DataFrame) -> DataFrame:
@@ -93,15 +96,17 @@ def residual_pv_column(as_of, ord_as_of: Column) -> Column:
     return F.when(future, bd.discount(F.col("balance"), F.col("rate"), days)).otherwise(F.col("balance"))
 
 
-def snapshot(enriched: DataFrame, calendar: DataFrame, as_of, grace_days: int = 15, over_days: int = 90) -> DataFrame:
+def snapshot(enriched: DataFrame, calendar: DataFrame, as_of, grace_days: int = 15, over_days: int = 90,
+             within: str | None = None) -> DataFrame:
     """The full state of every installment at `as_of` (one row per tape row).
 
     `enriched` is the output of `enrich.enrich`.  Adds the state columns, both
     default flags, contagion (`contract_over`, `is_over`, `over_amount`), the
     installment and contract buckets with ordinals, `worst_dpd`, `residual_pv`
-    and `snapshot_date`.  Later originations are not excluded.
+    and `snapshot_date`.  Later originations are not excluded.  `within` names the
+    column that tells several tapes apart.
     """
-    s = with_contract_flags(with_default_flags(with_state(enriched, as_of), grace_days, over_days))
+    s = with_contract_flags(with_default_flags(with_state(enriched, as_of), grace_days, over_days), within)
     s = with_buckets(s)
     return s.withColumns({
         "residual_pv": F.col("balance") if absent(s, "due_date") else
@@ -118,6 +123,22 @@ def filter_options(tape: DataFrame) -> DataFrame:
     return products.unionByName(cohorts).where(F.col("value").isNotNull()).distinct()
 
 
+def selection(source: DataFrame, products=None, cohorts=None) -> Column:
+    """The condition by which `filter_portfolio` keeps a row of a snapshot."""
+    keep = F.lit(True)
+    # Whether any row has a product / a cohort: one scalar subquery for both.
+    known = [c for c in ("product", "orig_date") if c in source.columns]
+    present = source.select(F.struct(*[
+        F.coalesce(F.max(F.col(c).isNotNull()), F.lit(False)).alias(c) for c in known])).scalar() if known else None
+    for column, value, chosen in (("product", "product", products), ("orig_date", "cohort", cohorts)):
+        if chosen is None:
+            if column in known:
+                keep = keep & (F.col(column).isNotNull() | ~present[column])
+        elif len(chosen) > 0:
+            keep = keep & F.col(value).isin([as_date(c) if value == "cohort" else c for c in chosen])
+    return keep
+
+
 def filter_portfolio(snap: DataFrame, products=None, cohorts=None, source: DataFrame | None = None) -> DataFrame:
     """Keep the selected products and cohorts; runs after the contract-level flags.
 
@@ -126,16 +147,4 @@ def filter_portfolio(snap: DataFrame, products=None, cohorts=None, source: DataF
     row of `source` (default: `snap`) has a product, the default product filter
     is off; likewise for cohorts, and for tapes without the column.
     """
-    src = snap if source is None else source
-    out = snap
-    # Whether any row has a product / a cohort: one scalar subquery for both.
-    known = [c for c in ("product", "orig_date") if c in src.columns]
-    present = src.select(F.struct(*[
-        F.coalesce(F.max(F.col(c).isNotNull()), F.lit(False)).alias(c) for c in known])).scalar() if known else None
-    for column, value, chosen in (("product", "product", products), ("orig_date", "cohort", cohorts)):
-        if chosen is None:
-            if column in known:
-                out = out.where(F.col(column).isNotNull() | ~present[column])
-        elif len(chosen) > 0:
-            out = out.where(F.col(value).isin([as_date(c) if value == "cohort" else c for c in chosen]))
-    return out
+    return snap.where(selection(snap if source is None else source, products, cohorts))

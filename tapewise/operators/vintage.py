@@ -62,6 +62,35 @@ def collection_curve(portfolio: DataFrame, as_of) -> DataFrame:
         (F.col("num") * 100.0 / F.col("den")).alias("pct"))
 
 
+def collection_projection(portfolio: DataFrame, as_of) -> DataFrame:
+    """Cumulative collection of every cohort up to the age of the oldest, in percent of its face.
+
+    Months that a cohort has completed by `as_of` are its own; each later month
+    adds what older cohorts collected at that age, all of them together
+    (`projected`).  Cohorts without face take no part.  The tape is read once;
+    everything after the first aggregate has a row for each cohort and month.
+    """
+    last = month_index(F.date_add(as_date(as_of), 1)) - 1
+    mob_pay = mob(F.col("pay_date"), F.col("cohort"))
+    age = (last - month_index(F.col("cohort"))).cast("int")
+    counts = F.col("is_paid") & (mob_pay >= 0) & (mob_pay <= age)
+    by_month = (portfolio.where(age >= 0).groupBy("cohort", F.when(counts, mob_pay).otherwise(F.lit(-1)).alias("m"))
+                .agg(F.sum("face").alias("face"), F.sum("paid").alias("paid")))
+    cohorts = (by_month.groupBy("cohort").agg(
+        F.sum("face").alias("face"), F.map_from_entries(F.collect_list(F.struct("m", "paid"))).alias("paid_in"))
+        .where(F.col("face") > 0).withColumn("age", age)
+        # The window runs over one row for each cohort.
+        .withColumn("oldest", F.max("age").over(Window.partitionBy())))
+    each = cohorts.select("cohort", "face", "age", "paid_in", F.explode(F.sequence(F.lit(0), F.col("oldest"))).alias("mob"))
+    done = F.col("mob") <= F.col("age")
+    step = F.when(done, F.coalesce(F.try_element_at("paid_in", F.col("mob")), F.lit(0.0)))
+    same_age = Window.partitionBy("mob")
+    typical = F.sum("step").over(same_age) / F.sum(F.when(done, F.col("face"))).over(same_age)
+    shares = each.withColumn("step", step).withColumn("share", F.when(done, F.col("step") / F.col("face")).otherwise(typical))
+    so_far = F.sum("share").over(Window.partitionBy("cohort").orderBy("mob"))
+    return shares.select("cohort", "mob", (~done).alias("projected"), (so_far * 100.0).alias("pct"))
+
+
 def _row_state(paid: Column, late: Column) -> tuple[Column, Column]:
     """Balance and PAR trigger (0/1) of a row given whether it is paid and past the threshold."""
     settled = paid & F.coalesce(F.col("paid") >= F.col("curve") - SETTLEMENT_TOLERANCE, F.lit(False))

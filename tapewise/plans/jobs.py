@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.dates import as_date
 from tapewise.operators import (aging, concentration, curate, defaults, enrich, feed, origination, returns, roll, vintage,
-                                waterfall)
+                                snapshot, uploads, waterfall)
 from tapewise.operators.snapshot import SNAPSHOT_COLUMNS
-from tapewise.plans.run import DEFAULT_AS_OF, PortfolioRun
+from tapewise.plans.run import DEFAULT_AS_OF, GRACE_DAYS, OVER_DAYS, PortfolioRun
 from tapewise.session import work_dir
 from tapewise.sources import csv_files, tape_files
 from tapewise.sources.tables import table_path
@@ -98,6 +98,27 @@ def load_csv_uploads(spark: SparkSession, folder: str, separator: str | None = N
     return tape.withColumn("file_name", csv_files.base_name(F.col("file_name")))
 
 
+def uploaded_portfolio_reports(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None,
+                               grace_days: int = GRACE_DAYS, over_days: int = OVER_DAYS) -> DataFrame:
+    """Load every uploaded file and report on each as a portfolio of its own, even where ids recur in other files.
+
+    Writes the quarantined lines, the clean tape, and the snapshot and aging of each
+    file in a folder of its own; returns the stored headline figures, one row per file.
+    """
+    out = f"{output_root(spark, root, tables_dir)}/uploaded_portfolios"
+    r = PortfolioRun(spark, tables_dir, as_of=as_of)
+    tape = _load_lines(r.table("tape_lines"), out, with_file=True)
+    states = uploads.with_selection(snapshot.snapshot(
+        enrich.enrich(tape, r.calendar, terms=False), r.calendar, as_of, grace_days, over_days, within="file_name"))
+    by_file = lambda df, name: df.hint("rebalance", "file_name").write.mode("overwrite").partitionBy("file_name").parquet(f"{out}/{name}")
+    by_file(states, "snapshot")
+    # The schema keeps a file name that looks like a number as text.
+    stored = spark.read.schema(states.schema).parquet(f"{out}/snapshot")
+    by_file(uploads.aging_by_file(stored.where("selected")), "aging_by_cohort")
+    _write(uploads.headline_figures(spark.read.parquet(f"{out}/file_layouts"), stored, as_of), f"{out}/headline_figures")
+    return spark.read.parquet(f"{out}/headline_figures")
+
+
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     out = output_root(spark, root, tables_dir)
     lines = PortfolioRun(spark, tables_dir).table("tape_lines")

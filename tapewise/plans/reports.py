@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tapewise.functions import business_days as bd
 from tapewise.functions.dates import as_date
 from tapewise.operators import (aging, approximate, balance, concentration, defaults, enrich, feed, origination, quality,
-                                returns, roll, snapshot, vintage, waterfall)
+                                recovery, restated, returns, roll, snapshot, vintage, waterfall)
 from tapewise.plans.run import DEFAULT_AS_OF, PortfolioRun
 from tapewise.schema import CALENDAR_END, CALENDAR_START
 from tapewise.sources import tape_files
@@ -30,6 +30,8 @@ PAR_PRODUCT = "PAYROLL"
 BACKTEST_START = "2024-06-16"
 # Year-end date at which the tape updated with the payment feed is aged.
 FEED_AGING_AS_OF = "2025-12-31"
+# Month-ends that the payment feed restates.
+RESTATED_MONTH_ENDS = ("2025-10-31", "2025-11-30", "2025-12-31")
 
 
 def _run(spark: SparkSession, tables_dir: str, **kw) -> PortfolioRun:
@@ -319,6 +321,11 @@ def default_vs_loss(spark, tables_dir) -> DataFrame:
     return defaults.default_vs_loss(r.portfolio, r.as_of, r.over_days)
 
 
+def recovery_after_default(spark, tables_dir) -> DataFrame:
+    r = _run(spark, tables_dir)
+    return recovery.recovery_after_default(r.portfolio, r.as_of, r.over_days)
+
+
 def discount_and_fines(spark, tables_dir) -> DataFrame:
     return defaults.discount_and_fines(_run(spark, tables_dir).portfolio)
 
@@ -334,6 +341,11 @@ def collection_curve(spark, tables_dir) -> DataFrame:
     return vintage.collection_curve(r.portfolio, r.as_of)
 
 
+def collection_projection(spark, tables_dir) -> DataFrame:
+    r = _run(spark, tables_dir)
+    return vintage.collection_projection(r.portfolio, r.as_of)
+
+
 def par_vintage(spark, tables_dir) -> DataFrame:
     r = _run(spark, tables_dir)
     return vintage.par_vintage(r.portfolio, r.as_of, r.over_days)
@@ -444,6 +456,12 @@ def aging_after_feed(spark, tables_dir) -> DataFrame:
     return aging.aging_by_cohort(r.portfolio, "contract")
 
 
+def restated_month_ends(spark, tables_dir, month_ends=RESTATED_MONTH_ENDS) -> DataFrame:
+    """Arrears at `month_ends` as reported at the time and as known since."""
+    r = _run(spark, tables_dir)
+    return restated.restated_month_ends(r.tape, r.table("payment_feed"), r.calendar, month_ends)
+
+
 def default_probability_model(spark, tables_dir) -> DataFrame:
     """Per-contract probability of reaching over-90 status, from a model fit on most contracts."""
     from tapewise.operators import model

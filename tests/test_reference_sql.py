@@ -3,13 +3,13 @@
 import pytest
 
 from tapewise.operators.reference_sql import REFERENCE_SQL
-from tapewise.plans import jobs, reports
+from tapewise.plans import jobs, reports, tape_store
 from tests.compare import diff, duckdb_views, rows_of_duckdb, rows_of_spark
 
 STORED = {"payment_feed_upsert": jobs.payment_feed_upsert, "unmatched_feed_events": jobs.unmatched_feed_events,
           "ingest_tape_files": jobs.ingest_tape_files, "curated_tape": jobs.curated_tape,
           "consumer_risk_run": jobs.consumer_risk_run, "consumer_yield_run": jobs.consumer_yield_run,
-          "cohort_yield_report": jobs.cohort_yield_report}
+          "cohort_yield_report": jobs.cohort_yield_report, "stored_tape_daily_update": tape_store.daily_update}
 
 # Reports most exposed to nulls, repeated rows and repeated keys.
 ODD_CHECKED = [
@@ -20,7 +20,7 @@ ODD_CHECKED = [
     "unmatched_feed_events", "acquisition_value", "balance_history", "cohort_xirr", "contract_xirr",
     "ingest_tape_files", "delinquency_by_product", "aging_after_feed", "balance_movement", "provision_backtest",
     "cash_forecast", "upload_reconciliation", "curated_tape", "consumer_risk_run", "parse_dates", "cohort_yield_report", "consumer_yield_run",
-    "haircut_stress_xirr",
+    "haircut_stress_xirr", "recovery_after_default", "collection_projection", "restated_month_ends",
 ]
 
 
