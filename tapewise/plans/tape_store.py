@@ -58,7 +58,7 @@ class TapeStore:
 
     def _commit(self, state: dict) -> None:
         """Write the state beside the one in use, which stays valid until this one is complete."""
-        text = self.spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1)
+        text = self.spark.range(0, 1, 1, 1).select(F.lit(json.dumps(state)).alias("value"))
         text.write.mode("overwrite").text(f"{self.root}/state/{state['version'] % 2}")
         self.state = state
 
