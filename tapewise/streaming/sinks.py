@@ -1,11 +1,21 @@
-"""Batch-keyed table sinks for `foreachBatch` and reading them back."""
+"""Batch-keyed table sinks for `foreachBatch`, reading them back, and how much a batch takes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 BATCH_COL = "_batch"
+# Input of a batch: every batch has a fixed cost, so a backlog of many small files is taken in few of them.
+BATCH_BYTES = 1 << 30
+
+
+def in_batches(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    """Let each batch take `files_per_batch` files, or by default as many as `BATCH_BYTES` hold."""
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

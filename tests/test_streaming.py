@@ -54,6 +54,18 @@ def test_feed_state_stream_restart(spark, small_dir, tmp_path):
     _same(feed_stream.feed_state(spark, out), feed.payment_feed_latest(fd))
 
 
+def _backlog(spark, small_dir, table, key, folder, start):
+    """The number of batches in which a new stream takes a backlog of four files."""
+    _land(read_table(spark, small_dir, table), f"{folder}/in", key, 4)
+    q = start(spark, f"{folder}/in/part*", f"{folder}/out", f"{folder}/ck")
+    q.awaitTermination()
+    return len(os.listdir(f"{folder}/ck/commits")) // 2  # each with its checksum
+
+
+def test_daily_collections_take_a_backlog_in_one_batch(spark, small_dir, tmp_path):
+    assert _backlog(spark, small_dir, "payment_feed", "event_id", tmp_path, feed_stream.start_daily_collections_stream) == 1
+
+
 def test_daily_collections_stream(spark, small_dir, tmp_path):
     fd = read_table(spark, small_dir, "payment_feed")
     landing = str(tmp_path / "feed")
