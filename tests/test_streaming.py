@@ -66,6 +66,10 @@ def test_daily_collections_take_a_backlog_in_one_batch(spark, small_dir, tmp_pat
     assert _backlog(spark, small_dir, "payment_feed", "event_id", tmp_path, feed_stream.start_daily_collections_stream) == 1
 
 
+def test_feed_state_takes_a_backlog_in_one_batch(spark, small_dir, tmp_path):
+    assert _backlog(spark, small_dir, "payment_feed", "event_id", tmp_path, feed_stream.start_feed_state_stream) == 1
+
+
 def test_daily_collections_stream(spark, small_dir, tmp_path):
     fd = read_table(spark, small_dir, "payment_feed")
     landing = str(tmp_path / "feed")
