@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapewise.sources import tape_files
-from tapewise.streaming.sinks import BATCH_COL, read_appended, write_batch
+from tapewise.streaming.sinks import BATCH_COL, in_batches, read_appended, write_batch
 
 LINES_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -24,37 +24,38 @@ LINES_SCHEMA = T.StructType([
 ])
 
 
-def _with_headers(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    """The lines that can be parsed now, each file's header among them.
+def _with_layouts(batch: DataFrame, batch_id: int, out: str) -> tuple[DataFrame, DataFrame]:
+    """The data lines to look at in this batch, and the layout of every file whose header has landed.
 
-    Keeps new headers in `<out>/headers` and the other lines in `<out>/waiting`.
-    A repeated batch reads only what earlier batches kept.
+    Keeps new headers in `<out>/headers` and the lines without one in
+    `<out>/waiting`.  A repeated batch reads only what earlier batches kept.
     """
     spark = batch.sparkSession
     headers = batch.where("line_no = 1").dropDuplicates(["file_name"])
     lines = batch.where("line_no > 1")
     write_batch(headers, f"{out}/headers", batch_id)
+    kept = spark.read.schema(LINES_SCHEMA).parquet(f"{out}/headers").where(F.col(BATCH_COL) <= batch_id)
+    known = tape_files.file_layouts(kept.drop(BATCH_COL).dropDuplicates(["file_name"]))
+    write_batch(known, f"{out}/layouts", batch_id)
+    # One row per file.
+    layouts = F.broadcast(spark.read.schema(known.schema).parquet(f"{out}/layouts/{BATCH_COL}={batch_id}"))
     if batch_id > 0:
-        kept = spark.read.schema(LINES_SCHEMA).parquet(f"{out}/headers")
-        headers = kept.where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL).dropDuplicates(["file_name"])
         lines = lines.union(spark.read.schema(LINES_SCHEMA).parquet(f"{out}/waiting/{BATCH_COL}={batch_id - 1}"))
-    write_batch(lines.join(headers, "file_name", "left_anti").select(batch.columns), f"{out}/waiting", batch_id)
-    return (lines.join(headers, "file_name", "left_semi")
-            .union(headers.join(lines, "file_name", "left_semi")).select(batch.columns))
+    write_batch(lines.join(layouts, "file_name", "left_anti").select(batch.columns), f"{out}/waiting", batch_id)
+    return lines, layouts
 
 
-def start_tape_stream(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1,
+def start_tape_stream(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None,
                       available_now: bool = True):
     """Start the ingest stream: clean rows to `<out>/tape`, over-long lines to `<out>/quarantine`."""
-    lines = (spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(source))
+    arriving = in_batches(spark.readStream.schema(LINES_SCHEMA), files_per_batch).parquet(source)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ready = _with_headers(batch, batch_id, out)
-        write_batch(tape_files.quarantine_bad_lines(ready), f"{out}/quarantine", batch_id)
-        write_batch(tape_files.ingest_tape_lines(ready), f"{out}/tape", batch_id)
+        lines, layouts = _with_layouts(batch, batch_id, out)
+        write_batch(tape_files.quarantine_bad_lines(lines, layouts=layouts), f"{out}/quarantine", batch_id)
+        write_batch(tape_files.ingest_tape_lines(lines, layouts=layouts), f"{out}/tape", batch_id)
 
-    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = arriving.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

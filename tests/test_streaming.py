@@ -70,6 +70,10 @@ def test_feed_state_takes_a_backlog_in_one_batch(spark, small_dir, tmp_path):
     assert _backlog(spark, small_dir, "payment_feed", "event_id", tmp_path, feed_stream.start_feed_state_stream) == 1
 
 
+def test_tape_files_are_taken_as_a_backlog_in_one_batch(spark, small_dir, tmp_path):
+    assert _backlog(spark, small_dir, "tape_lines", "file_name", tmp_path, tape_stream.start_tape_stream) == 1
+
+
 def test_daily_collections_stream(spark, small_dir, tmp_path):
     fd = read_table(spark, small_dir, "payment_feed")
     landing = str(tmp_path / "feed")
