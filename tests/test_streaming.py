@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewise.operators import feed
+from tapewise.session import holding
 from tapewise.sources import tape_files
 from tapewise.sources.tables import read_table
 from tapewise.streaming import feed_stream, tape_stream
@@ -70,6 +71,13 @@ def test_feed_state_takes_a_backlog_in_one_batch(spark, small_dir, tmp_path):
     assert _backlog(spark, small_dir, "payment_feed", "event_id", tmp_path, feed_stream.start_feed_state_stream) == 1
 
 
+def test_feed_state_lies_in_few_stores(spark, small_dir, tmp_path):
+    with holding(spark, {"spark.sql.shuffle.partitions": "60"}):
+        _backlog(spark, small_dir, "payment_feed", "event_id", tmp_path, feed_stream.start_feed_state_stream)
+    stores = [name for name in os.listdir(tmp_path / "ck" / "state" / "0") if name.isdigit()]
+    assert len(stores) == feed_stream.MAX_STATE_PARTITIONS
+
+
 def test_tape_files_are_taken_as_a_backlog_in_one_batch(spark, small_dir, tmp_path):
     assert _backlog(spark, small_dir, "tape_lines", "file_name", tmp_path, tape_stream.start_tape_stream) == 1
 
