@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewise.functions import key_sieve
 from tapewise.schema import TAPE_COLUMNS
 
+KEYS = ["contract_id", "installment_no"]
+
 FEED_COLUMNS = ["event_id", "contract_id", "installment_no", "event_type", "pay_date", "amount", "source",
                 "received_at"]
 LATEST_COLUMNS = ["contract_id", "installment_no", "event_id", "event_type", "pay_date", "paid_amount",
@@ -22,17 +25,18 @@ def payment_feed_dedup(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["event_id"]).select(*FEED_COLUMNS)
 
 
-def latest_by_installment(events: DataFrame) -> DataFrame:
+def latest_by_installment(events: DataFrame, *within: str) -> DataFrame:
     """The winning event per installment (latest received_at, then larger event_id) and the event count.
 
-    `events` holds each event once (see `payment_feed_dedup`).
+    `events` holds each event once (see `payment_feed_dedup`).  Columns named in
+    `within` come first: each of their values has winners of its own.
     """
     order = F.struct("received_at", "event_id")
     win = F.struct("event_id", "event_type", "pay_date", "amount", "received_at")
-    agg = events.groupBy("contract_id", "installment_no").agg(
+    agg = events.groupBy(*within, *KEYS).agg(
         F.max_by(win, order).alias("w"), F.count(F.lit(1)).alias("n_events"))
     return agg.select(
-        "contract_id", "installment_no", F.col("w.event_id").alias("event_id"),
+        *within, *KEYS, F.col("w.event_id").alias("event_id"),
         F.col("w.event_type").alias("event_type"),
         F.when(F.col("w.event_type") == "reversed", F.lit(None).cast("date")).otherwise(F.col("w.pay_date"))
         .alias("pay_date"),
@@ -54,20 +58,21 @@ def payment_feed_upsert(tape: DataFrame, latest: DataFrame) -> DataFrame:
     """
     lt = latest.select(F.col("contract_id").alias("_f_c"), F.col("installment_no").alias("_f_n"),
                        F.col("pay_date").alias("_f_pay"), F.col("paid_amount").alias("_f_paid"))
-    j = tape.join(lt, (tape["contract_id"] == lt["_f_c"]) & (tape["installment_no"] == lt["_f_n"]), "left")
+    # Most of a tape is not in the feed: those rows are neither shuffled nor sorted.
+    named, others = key_sieve.split(tape, latest, KEYS)
+    j = named.join(lt.hint("shuffle_hash"), (F.col("contract_id") == F.col("_f_c")) & (F.col("installment_no") == F.col("_f_n")), "left")
     hit = F.col("_f_c").isNotNull()
     return j.select(*[
         (F.when(hit, F.col("_f_pay")).otherwise(F.col("pay_date")).alias("pay_date") if c == "pay_date" else
          F.when(hit, F.col("_f_paid")).otherwise(F.col("paid")).alias("paid") if c == "paid" else F.col(c))
-        for c in TAPE_COLUMNS])
+        for c in TAPE_COLUMNS]).union(others.select(*TAPE_COLUMNS))
 
 
 def unmatched_feed_events(feed: DataFrame, tape: DataFrame) -> DataFrame:
     """Feed events naming an installment that no tape row has (anti-join on the installment key)."""
-    keys = (tape.where(F.col("contract_id").isNotNull() & F.col("installment_no").isNotNull())
-            .select("contract_id", "installment_no"))
+    keys, _ = key_sieve.split(tape.select(*KEYS), feed, KEYS)
     ev = payment_feed_dedup(feed)
-    return ev.join(keys, ["contract_id", "installment_no"], "left_anti").select(
+    return ev.join(keys, KEYS, "left_anti").select(
         "event_id", "contract_id", "installment_no", "event_type", "pay_date", "amount", "received_at")
 
 

@@ -2,7 +2,12 @@
 
 import datetime as dt
 
+import pytest
+
+from tapewise.functions import key_sieve
 from tapewise.operators import feed
+from tapewise.plans import reports
+from tapewise.session import holding
 
 SCHEMA = ("event_id bigint, contract_id string, installment_no int, event_type string, pay_date date, amount double, "
           "source string, received_at timestamp")
@@ -25,3 +30,18 @@ def test_latest_event_rules_and_lag(spark):
     assert (latest[2].event_type, latest[2].pay_date, latest[2].paid_amount, latest[2].n_events) == ("reversed", None, 0.0, 2)
     late = {r.event_id: r.lag_days for r in feed.late_feed_events(df).collect()}
     assert late == {5: 31}
+
+
+def test_sieve_keeps_every_named_row_together(spark):
+    rows = spark.createDataFrame([(f"K{i}", i % 3) for i in range(300)] + [(None, 1), ("K1", None)], "contract_id string, installment_no int")
+    named, others = key_sieve.split(rows, rows.where("contract_id like 'K1%'"), feed.KEYS)
+    assert {tuple(r) for r in others.collect()}.isdisjoint((f"K{i}", i % 3) for i in range(300) if str(i)[0] == "1")
+    assert others.where("contract_id is null or installment_no is null").count() == 2
+    assert named.count() + others.count() == 302 and others.count() > 150
+
+
+@pytest.mark.parametrize("name", ["payment_feed_merged"])
+def test_the_tape_is_not_sorted_to_meet_the_feed(spark, small_dir, name):
+    with holding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = getattr(reports, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
