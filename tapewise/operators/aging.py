@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewise.functions import buckets
 from tapewise.schema import BUCKETS
 
 
@@ -28,6 +29,20 @@ def aging_by_cohort(portfolio: DataFrame, view: str = "contract") -> DataFrame:
                       .otherwise(F.lit(0.0)).alias("share_pct"))
 
 
+def aging_by_cohort_of_rows(rows: DataFrame) -> DataFrame:
+    """`aging_by_cohort` in the contract view, from each row's contract_id, cohort, balance, dpd and whether it is `selected`.
+
+    Rows are summed up per contract and cohort before they are shuffled; a
+    contract's worst delay covers all its rows, selected or not.
+    """
+    parts = rows.groupBy("contract_id", "cohort").agg(
+        F.max("dpd").alias("dpd"), F.bool_or("selected").alias("selected"),
+        F.sum(F.when(F.col("selected"), F.col("balance"))).alias("balance"))
+    worst = F.max("dpd").over(Window.partitionBy("contract_id"))
+    bucket = buckets.bucket(F.when(F.col("contract_id").isNotNull(), worst))
+    return aging_by_cohort(parts.withColumn("contract_bucket", bucket).where("selected"))
+
+
 def aging_totals(portfolio: DataFrame) -> DataFrame:
     """Rows, balance and amount over the loss threshold per contract bucket."""
     return portfolio.groupBy(F.col("contract_bucket").alias("bucket")).agg(

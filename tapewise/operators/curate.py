@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tapewise.functions import key_sieve
+from tapewise.operators.feed import KEYS
+
 KEPT, COPY, SUPERSEDED = "kept", "copy", "superseded"
 
 
@@ -43,6 +46,18 @@ def unified(tape: DataFrame, known: DataFrame) -> DataFrame:
             .withColumn("sector", F.coalesce("unified", "sector")).select(tape.columns))
 
 
+def split_repeated(tape: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have copies or other versions in the tape, and those that surely have none.
+
+    A row of the second kind is the only one that names its installment; a row that
+    names none may be a copy.  Most rows of a tape thus need no comparison.
+    """
+    named = F.col("contract_id").isNotNull() & F.col("installment_no").isNotNull()
+    repeated = tape.where(named).groupBy(*KEYS).agg(F.count("*").alias("n")).where("n > 1")
+    several, others = key_sieve.split(tape, repeated, KEYS)
+    return several.union(others.where(~named)), others.where(named)
+
+
 def with_status(tape: DataFrame) -> DataFrame:
     """Add `status`: kept, copy (equal to an earlier row but for row_seq) or superseded (by a later version).
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.functions import buckets, state
+from tapewise.functions import buckets, key_sieve, state
 from tapewise.functions.dates import as_date
 from tapewise.operators import enrich
 from tapewise.operators.feed import payment_feed_dedup
@@ -29,7 +29,10 @@ def _with_payments(tape: DataFrame, feed: DataFrame, days: list[str]) -> DataFra
             F.when(e.isNull(), F.col("paid")).when(reversed_, F.lit(0.0)).otherwise(e["amount"]).alias("paid"))
 
     versions = [version(day, *v) for i, day in enumerate(days) for v in ((False, f"by_{i}"), (True, "now"))]
-    return tape.join(latest, _KEYS, "left").select(
+    # Rows that the feed doesn't name have no events and stay where they are, next to the others of their contract.
+    named, others = key_sieve.split(tape, feed, _KEYS)
+    known_rows = named.join(latest.hint("shuffle_hash"), _KEYS, "left").unionByName(others, allowMissingColumns=True)
+    return known_rows.select(
         "contract_id", "orig_date", "due_date", "face", "rate", "product", F.inline(F.array(*versions)))
 
 

@@ -1,9 +1,10 @@
 """The tape as a stored table that each day's payment events update.
 
-Rows lie in a fixed number of parts by installment.  A day's batch reads and
-rewrites only the parts that its events touch.  Each part has two places: a batch
+Rows lie in a fixed number of parts by installment.  An update reads and rewrites
+only the parts that its events touch, once for all days that have passed since the
+last one; every row goes through the batches of those days in turn.  Each part has two places: an update
 writes to the one that is not in use, and a small state file, written last, says
-which places count and what each day changed.  A batch that is stopped therefore
+which places count and what each day changed.  An update that is stopped therefore
 leaves the table as it was, and the next run repeats it from the start.  No more
 than two versions of a part are ever stored.
 
@@ -16,9 +17,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewise.functions import key_sieve
 from tapewise.operators import feed
 from tapewise.plans.jobs import _committed, _version, _write, output_root
 from tapewise.plans.run import PortfolioRun
@@ -26,7 +28,9 @@ from tapewise.schema import TAPE_COLUMNS
 
 # Parts of a tape of a few million rows; a very large one needs a part for each GB or so.
 PARTS = 32
-_KEYS = ["contract_id", "installment_no"]
+_KEYS = feed.KEYS
+# What the last update of a part changed in a row, day by day.
+_CHANGES = "array<struct<day: date, paid: double>>"
 _LOG = "received_on date, events bigint, unmatched bigint, changed_rows bigint, paid_change double"
 
 
@@ -47,7 +51,7 @@ class TapeStore:
 
     def create(self, tape: DataFrame, parts: int) -> None:
         rows = tape.select(*TAPE_COLUMNS, F.lit(None).cast("timestamp").alias("_set_at"), F.lit(None).cast("bigint").alias("_set_by"),
-                           F.lit(0).alias("_place"), _part(parts).alias("_part"))
+                           F.lit(None).cast(_CHANGES).alias("_changes"), F.lit(0).alias("_place"), _part(parts).alias("_part"))
         self._write_parts(rows.hint("rebalance", "_part"))
         filled = [r[0] for r in rows.select("_part").distinct().collect()]
         self._commit({"version": 0, "parts": parts, "places": {str(p): 0 for p in filled}, "days": {}})
@@ -62,15 +66,16 @@ class TapeStore:
         text.write.mode("overwrite").text(f"{self.root}/state/{state['version'] % 2}")
         self.state = state
 
-    def _read(self, parts) -> DataFrame:
-        schema = ", ".join(f"{c} {t}" for c, t in self._types()) + ", _place int, _part int"
-        paths = [f"{self.root}/rows/_place={self.state['places'][str(p)]}/_part={p}" for p in parts]
+    def _read(self, parts, places: dict | None = None) -> DataFrame:
+        places = places or self.state["places"]
+        schema = ", ".join(f"{c} {t}" for c, t in self._types()) + f", _changes {_CHANGES}, _place int, _part int"
+        paths = [f"{self.root}/rows/_place={places[str(p)]}/_part={p}" for p in parts]
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/rows").parquet(*paths)
 
     def _types(self) -> list:
         if not hasattr(self, "_columns"):
             part, place = next(iter(self.state["places"].items()))
-            self._columns = self.spark.read.parquet(f"{self.root}/rows/_place={place}/_part={part}").dtypes
+            self._columns = self.spark.read.parquet(f"{self.root}/rows/_place={place}/_part={part}").drop("_changes").dtypes
         return self._columns
 
     @property
@@ -78,33 +83,49 @@ class TapeStore:
         """The stored tape as it is now."""
         return self._read(self.state["places"]).select(*TAPE_COLUMNS)
 
-    def apply(self, day: str, events: DataFrame | None, parts, n_events: int, unmatched: int) -> None:
-        """Update the tape with the events of one day that name installments in `parts`, and log what changed."""
-        places, changed = dict(self.state["places"]), {"n": 0, "paid": 0.0}
+    def apply(self, days: dict, events: DataFrame, parts) -> None:
+        """Update the tape with the batches of `days`, the oldest first, and log what each changed.
+
+        `days` has the numbers of events and of unmatched events of each day; `events`
+        are the matched ones, with their day in `received_on`, and lie in `parts`.
+        """
+        places, changed = dict(self.state["places"]), {}
         if parts:
-            seen = Observation()
-            self._write_parts(self._updated(self._read(parts), feed.latest_by_installment(events), seen))
-            changed = seen.get
+            self._write_parts(self._updated(self._read(parts), events))
             places |= {str(p): 1 - places[str(p)] for p in parts}
-        before = self.state["days"].get(day, [0, 0, 0, 0.0])
-        log = [n_events, unmatched, before[2] + changed["n"], before[3] + (changed["paid"] or 0.0)]
-        self._commit({**self.state, "version": self.state["version"] + 1, "places": places,
-                      "days": {**self.state["days"], day: log}})
+            steps = self._read(parts, places).select(F.inline("_changes")).groupBy("day").agg(F.count("*"), F.sum("paid"))
+            changed = {str(day): (n, paid or 0.0) for day, n, paid in steps.collect()}
+        log = dict(self.state["days"])
+        for day, (n_events, unmatched) in days.items():
+            before, (n, paid) = log.get(day, [0, 0, 0, 0.0]), changed.get(day, (0, 0.0))
+            log[day] = [n_events, unmatched, before[2] + n, before[3] + paid]
+        self._commit({**self.state, "version": self.state["version"] + 1, "places": places, "days": log})
 
     @staticmethod
-    def _updated(rows: DataFrame, latest: DataFrame, seen: Observation) -> DataFrame:
-        new = latest.select(*_KEYS, F.struct("received_at", "event_id").alias("_event"), F.col("pay_date").alias("_date"),
-                            F.col("paid_amount").alias("_amount"))
-        later = F.col("_event").isNotNull() & (F.col("_set_at").isNull() | (F.col("_event") > F.struct(
-            F.col("_set_at").alias("received_at"), F.col("_set_by").alias("event_id"))))
-        # Even files for each part; what changed is counted behind the shuffle, where a repeated task counts once.
-        joined = rows.join(new, _KEYS, "left").withColumn("_later", later).hint("rebalance", "_part")
-        moved = F.col("_later") & ~(F.col("pay_date").eqNullSafe(F.col("_date")) & F.col("paid").eqNullSafe(F.col("_amount")))
-        counted = joined.observe(seen, F.count(F.when(moved, 1)).alias("n"),
-                                 F.sum(F.when(moved, F.col("_amount") - F.col("paid"))).alias("paid"))
-        set_to = {"pay_date": "_date", "paid": "_amount", "_set_at": "_event.received_at", "_set_by": "_event.event_id"}
-        return counted.select(*[F.when(F.col("_later"), F.col(set_to[c])).otherwise(F.col(c)).alias(c) if c in set_to else F.col(c)
-                                for c in rows.columns if c != "_place"], (1 - F.col("_place")).alias("_place"))
+    def _updated(rows: DataFrame, events: DataFrame) -> DataFrame:
+        """The rows after all batches, in their other place, with what each day's batch changed."""
+        batch = F.struct("received_at", "event_id", "received_on", "pay_date", "paid_amount")
+        batches = feed.latest_by_installment(events, "received_on").groupBy(*_KEYS).agg(F.sort_array(F.collect_list(batch)).alias("_batches"))
+        named, others = key_sieve.split(rows, events, _KEYS)
+        later = F.filter("_batches", lambda e: F.col("_set_at").isNull() | (
+            F.struct(e["received_at"], e["event_id"]) > F.struct(F.col("_set_at").alias("received_at"), F.col("_set_by").alias("event_id"))))
+        joined = named.join(batches.hint("shuffle_hash"), _KEYS, "left").withColumn("_later", later).drop("_batches")
+
+        def change(e, i):
+            before = F.get("_later", i - 1)
+            date = F.when(i == 0, F.col("pay_date")).otherwise(before["pay_date"])
+            paid = F.when(i == 0, F.col("paid")).otherwise(before["paid_amount"])
+            moved = ~(date.eqNullSafe(e["pay_date"]) & paid.eqNullSafe(e["paid_amount"]))
+            return F.when(moved, F.struct(e["received_on"].alias("day"), (e["paid_amount"] - paid).alias("paid")))
+
+        last = F.try_element_at("_later", F.lit(-1))
+        set_to = {"pay_date": "pay_date", "paid": "paid_amount", "_set_at": "received_at", "_set_by": "event_id"}
+        new = {c: F.when(last.isNotNull(), last[value]).otherwise(F.col(c)) for c, value in set_to.items()}
+        # The changes are told from the old values, so they are worked out before those are replaced.
+        updated = joined.withColumn("_changes", F.array_compact(F.transform("_later", change))).select(*[new.get(c, F.col(c)).alias(c) for c in rows.columns])
+        # Even files for each part.
+        return (updated.union(others.withColumn("_changes", F.lit(None).cast(_CHANGES)))
+                .withColumn("_place", 1 - F.col("_place")).hint("rebalance", "_part"))
 
     def log(self) -> DataFrame:
         """What each day changed."""
@@ -120,7 +141,7 @@ def stored_tape(spark: SparkSession, tables_dir: str, root: str | None = None, p
 
 
 def daily_update(spark: SparkSession, tables_dir: str, root: str | None = None, parts: int = PARTS) -> DataFrame:
-    """Bring the stored tape up to date, one batch for each day (UTC) on which events arrived, and return the log.
+    """Bring the stored tape up to date with a batch for each day (UTC) on which events arrived, and return the log.
 
     Days whose events are all in the tape already are skipped.  Events that name no
     installment of the tape go to the table `unmatched`.
@@ -138,13 +159,10 @@ def daily_update(spark: SparkSession, tables_dir: str, root: str | None = None,
     named = (events.withColumns({"received_on": day, "part": _part_of_event(store.state["parts"])})
              .where(F.col("received_on").isin([dt.date.fromisoformat(d) for d in todo]))
              .join(unmatched.select("event_id"), "event_id", "left_anti"))
-    named.hint("rebalance", "received_on").write.mode("overwrite").partitionBy("received_on").parquet(f"{store.root}/events")
+    _write(named, f"{store.root}/events")
     batches = spark.read.parquet(f"{store.root}/events")
-    touched = {str(r[0]): sorted(r[1]) for r in batches.groupBy("received_on").agg(F.collect_set("part")).collect()}
-    schema = named.drop("received_on").schema
-    for d in todo:
-        batch = spark.read.schema(schema).parquet(f"{store.root}/events/received_on={d}") if d in touched else None
-        store.apply(d, batch, touched.get(d, []), counts[d], lost.get(d, 0))
+    touched = sorted(r[0] for r in batches.select("part").distinct().collect())
+    store.apply({d: (counts[d], lost.get(d, 0)) for d in todo}, batches, touched)
     return store.log()
 
 

@@ -146,3 +146,9 @@ def test_reports_over_cohorts_read_the_tape_at_most_three_times(spark, small_dir
     # What follows reads only the small tables that these are stored in.
     for job in (jobs.cashflow_matrix, jobs.waterfall_matrix, jobs.cohort_yield_report):
         assert not [f for f in job(spark, small_dir, root=str(tmp_path)).inputFiles() if "installments" in f]
+
+
+def test_curating_compares_only_rows_that_may_repeat(spark, small_dir, tmp_path):
+    jobs.curated_tape(spark, small_dir, root=str(tmp_path))
+    compared = spark.read.parquet(f"{tmp_path}/curated_tape/compared").count()
+    assert 0 < compared < read_tape(spark, small_dir).count() / 5

@@ -51,3 +51,9 @@ def test_daily_batches_survive_a_stop_and_leave_other_parts_alone(spark, odd_dir
     arrived = read_table(spark, tables, "payment_feed")
     _same(tape_store.stored_tape(spark, tables, root=str(root)).tape,
           feed.payment_feed_upsert(tape, feed.payment_feed_latest(arrived)))
+
+
+def test_all_days_since_the_last_update_are_taken_at_once(spark, small_dir, tmp_path):
+    days = tape_store.daily_update(spark, small_dir, root=str(tmp_path), parts=4)
+    assert days.count() > 50
+    assert tape_store.stored_tape(spark, small_dir, root=str(tmp_path)).state["version"] == 1
