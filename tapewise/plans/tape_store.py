@@ -1,12 +1,13 @@
 """The tape as a stored table that each day's payment events update.
 
-Rows lie in a fixed number of parts by installment.  An update reads and rewrites
-only the parts that its events touch, once for all days that have passed since the
-last one; every row goes through the batches of those days in turn.  Each part has two places: an update
-writes to the one that is not in use, and a small state file, written last, says
-which places count and what each day changed.  An update that is stopped therefore
-leaves the table as it was, and the next run repeats it from the start.  No more
-than two versions of a part are ever stored.
+Rows lie in a fixed number of parts by installment; those of a contract stay together,
+since their like values then take little room.  An update reads and rewrites only the
+parts that its events touch, once for all days that have passed since the last one;
+every row goes through the batches of those days in turn.  Each part has two places:
+an update writes to the one that is not in use, and a small state file, written last,
+says which places count and what each day changed.  An update that is stopped
+therefore leaves the table as it was, and the next run repeats it from the start.  No
+more than two versions of a part are ever stored.
 
 Every row carries the event that last set its payment, and only a later event
 replaces it.  Days may thus be applied again or late without harm.
@@ -28,16 +29,23 @@ from tapewise.schema import TAPE_COLUMNS
 
 # Parts of a tape of a few million rows; a very large one needs a part for each GB or so.
 PARTS = 32
+# So many consecutive installments of a contract lie in one part; a very long contract is spread over several.
+BLOCK = 64
 _KEYS = feed.KEYS
 # What the last update of a part changed in a row, day by day.
 _CHANGES = "array<struct<day: date, paid: double>>"
 _LOG = "received_on date, events bigint, unmatched bigint, changed_rows bigint, paid_change double"
 
 
-def _part(parts: int) -> F.Column:
-    """The part of an installment; rows that name none never change and are spread evenly."""
+def _part_of_event(parts: int, block: int) -> F.Column:
+    """The part of the installment that an event names."""
+    return F.pmod(F.hash("contract_id", F.floor(F.col("installment_no") / block).cast("int")), F.lit(parts))
+
+
+def _part(parts: int, block: int) -> F.Column:
+    """The part of a tape row; rows that name no installment never change and are spread evenly."""
     known = F.col("contract_id").isNotNull() & F.col("installment_no").isNotNull()
-    return F.pmod(F.when(known, F.hash(*_KEYS)).otherwise(F.hash("row_seq")), F.lit(parts))
+    return F.when(known, _part_of_event(parts, block)).otherwise(F.pmod(F.hash("row_seq"), F.lit(parts)))
 
 
 class TapeStore:
@@ -51,10 +59,10 @@ class TapeStore:
 
     def create(self, tape: DataFrame, parts: int) -> None:
         rows = tape.select(*TAPE_COLUMNS, F.lit(None).cast("timestamp").alias("_set_at"), F.lit(None).cast("bigint").alias("_set_by"),
-                           F.lit(None).cast(_CHANGES).alias("_changes"), F.lit(0).alias("_place"), _part(parts).alias("_part"))
+                           F.lit(None).cast(_CHANGES).alias("_changes"), F.lit(0).alias("_place"), _part(parts, BLOCK).alias("_part"))
         self._write_parts(rows.hint("rebalance", "_part"))
         filled = [r[0] for r in rows.select("_part").distinct().collect()]
-        self._commit({"version": 0, "parts": parts, "places": {str(p): 0 for p in filled}, "days": {}})
+        self._commit({"version": 0, "parts": parts, "block": BLOCK, "places": {str(p): 0 for p in filled}, "days": {}})
 
     def _write_parts(self, rows: DataFrame) -> None:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -156,7 +164,9 @@ def daily_update(spark: SparkSession, tables_dir: str, root: str | None = None,
     _write(feed.unmatched_feed_events(events, store.tape), f"{store.root}/unmatched")
     unmatched = spark.read.parquet(f"{store.root}/unmatched")
     lost = {str(r[0]): r[1] for r in unmatched.groupBy(day).count().collect()}
-    named = (events.withColumns({"received_on": day, "part": _part_of_event(store.state["parts"])})
+    # Stores made before there were blocks have each installment by itself.
+    part = _part_of_event(store.state["parts"], store.state.get("block", 1))
+    named = (events.withColumns({"received_on": day, "part": part})
              .where(F.col("received_on").isin([dt.date.fromisoformat(d) for d in todo]))
              .join(unmatched.select("event_id"), "event_id", "left_anti"))
     _write(named, f"{store.root}/events")
@@ -164,7 +174,3 @@ def daily_update(spark: SparkSession, tables_dir: str, root: str | None = None,
     touched = sorted(r[0] for r in batches.select("part").distinct().collect())
     store.apply({d: (counts[d], lost.get(d, 0)) for d in todo}, batches, touched)
     return store.log()
-
-
-def _part_of_event(parts: int) -> F.Column:
-    return F.pmod(F.hash(*_KEYS), F.lit(parts))

@@ -57,3 +57,22 @@ def test_all_days_since_the_last_update_are_taken_at_once(spark, small_dir, tmp_
     days = tape_store.daily_update(spark, small_dir, root=str(tmp_path), parts=4)
     assert days.count() > 50
     assert tape_store.stored_tape(spark, small_dir, root=str(tmp_path)).state["version"] == 1
+
+
+def test_days_taken_at_once_are_logged_as_days_taken_one_by_one(spark, odd_dir, tmp_path):
+    tables = str(tmp_path / "tables")
+    read_tape(spark, odd_dir).write.parquet(f"{tables}/installments.parquet")
+    for upto in ("2025-10-02", "2025-10-03", "2025-10-04"):
+        (read_table(spark, odd_dir, "payment_feed").where(F.col("received_at") < upto)
+         .write.mode("overwrite").parquet(f"{tables}/payment_feed.parquet"))
+        one_by_one = tape_store.daily_update(spark, tables, root=str(tmp_path / "days"), parts=4)
+    _same(tape_store.daily_update(spark, tables, root=str(tmp_path / "once"), parts=4), one_by_one)
+
+
+def test_installments_of_a_contract_are_stored_together(spark, tmp_path):
+    # Contracts made up for the test: the usual ones have a few installments, one has very many.
+    rows = spark.range(2000).selectExpr("if(id < 1000, concat('K', id div 10), 'LONG') contract_id", "cast(id % 1000 as int) installment_no", "id row_seq")
+    parts = rows.withColumn("part", tape_store._part(16, tape_store.BLOCK)).groupBy("contract_id").agg(F.count_distinct("part").alias("n"))
+    found = {r["contract_id"]: r["n"] for r in parts.collect()}
+    assert found.pop("LONG") > 4
+    assert sum(n > 1 for n in found.values()) < len(found) / 4
