@@ -40,7 +40,7 @@ def test_sieve_keeps_every_named_row_together(spark):
     assert named.count() + others.count() == 302 and others.count() > 150
 
 
-@pytest.mark.parametrize("name", ["payment_feed_merged", "aging_after_feed"])
+@pytest.mark.parametrize("name", ["payment_feed_merged", "aging_after_feed", "restated_month_ends"])
 def test_the_tape_is_not_sorted_to_meet_the_feed(spark, small_dir, name):
     with holding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = getattr(reports, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
