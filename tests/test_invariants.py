@@ -104,6 +104,11 @@ def test_default_labels_count_late_payments_and_leave_young_contracts_out(spark)
     assert labels == {"paid late": 1, "paid on time": 0, "young": None}
 
 
+def test_a_bucket_is_told_by_looking_at_the_delay_once_for_each_bound():
+    from tapewise.functions import buckets
+    assert str(buckets.bucket(F.col("delay"))).count("delay") <= 10
+
+
 def test_plans_stay_on_the_jvm_and_prune_columns(spark, small_dir):
     for name in ["aging_by_cohort", "par_vintage", "cohort_xirr", "roll_transitions", "ingest_tape_files"]:
         fn = getattr(reports, name, None)
