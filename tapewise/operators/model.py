@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewise.functions import key_sieve
+
 CATEGORICAL = ["product", "rating", "state", "sector"]
 HASHED_FEATURES = 1 << 12
 NUMERIC = ["rate", "log_disbursed", "n_installments", "orig_month"]
@@ -28,15 +30,27 @@ def contract_features(snapshot: DataFrame, over_days: int = 90) -> DataFrame:
 
     The label is 1 if an installment ever was over `over_days` late, paid since
     or not, and null while no installment is old enough for that.
+
+    `snapshot` holds the rows of a portfolio.  It may also hold whole contracts, with
+    the portfolio's rows marked in `selected`; one late installment then counts for
+    its contract, selected or not, and `contract_over` may be told for each row alone.
+
+    Counts and flags have a fixed size and need no sorted rows.  Terms are then picked
+    from the few rows that may be the first of their contract.
     """
     first = F.struct("rate", "disbursed", "orig_date", "product", "rating", "state", "sector")
     paid_late = F.col("is_paid") & (F.datediff("pay_date", "due_date") > over_days)
     old_enough = F.datediff("snapshot_date", "due_date") > over_days
-    per = (snapshot.where(F.col("contract_id").isNotNull()).groupBy("contract_id")
-           .agg(F.min_by(first, "row_seq").alias("f"), F.count(F.lit(1)).alias("n_installments"),
-                F.when(F.bool_or(F.col("contract_over") | F.coalesce(paid_late, F.lit(False))), 1)
-                .when(F.bool_or(old_enough), 0).alias("label")))
-    return per.select(
+    rows = snapshot.where(F.col("contract_id").isNotNull())
+    chosen = F.col("selected") if "selected" in snapshot.columns else F.lit(True)
+    per = rows.groupBy("contract_id").agg(
+        F.count(F.when(chosen, 1)).alias("n_installments"),
+        F.when(F.bool_or(F.col("contract_over") | (chosen & F.coalesce(paid_late, F.lit(False)))), 1)
+        .when(F.bool_or(chosen & old_enough), 0).alias("label")).where("n_installments > 0")
+    rows = rows.where(chosen)
+    early, _ = key_sieve.split(rows, rows.groupBy("contract_id").agg(F.min("row_seq").alias("row_seq")), ["row_seq"])
+    terms = early.groupBy("contract_id").agg(F.min_by(first, "row_seq").alias("f"))
+    return per.join(terms, "contract_id", "left").select(
         "contract_id", F.col("label").cast("double").alias("label"),
         F.coalesce(F.col("f.rate"), F.lit(0.0)).alias("rate"),
         F.log1p(F.greatest(F.coalesce(F.col("f.disbursed"), F.lit(0.0)), F.lit(0.0))).alias("log_disbursed"),

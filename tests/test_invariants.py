@@ -104,6 +104,15 @@ def test_default_labels_count_late_payments_and_leave_young_contracts_out(spark)
     assert labels == {"paid late": 1, "paid on time": 0, "young": None}
 
 
+def test_a_late_installment_outside_the_portfolio_counts_for_its_contract(spark):
+    from tapewise.operators.model import contract_features
+    rows = [(1, "A", False, True), (2, "A", True, False), (3, "B", False, True), (4, "C", True, False)]
+    whole = spark.createDataFrame(rows, "row_seq long, contract_id string, contract_over boolean, selected boolean").selectExpr(
+        "*", "date('2024-01-10') due_date", "date(null) pay_date", "false is_paid", "date('2025-06-16') snapshot_date", "0.02D rate",
+        "100D disbursed", "date('2023-12-01') orig_date", "'A' product", "'A' rating", "'SP' state", "'x' sector")
+    assert {(r.contract_id, r.label, r.n_installments) for r in contract_features(whole).collect()} == {("A", 1, 1), ("B", 0, 1)}
+
+
 def test_a_bucket_is_told_by_looking_at_the_delay_once_for_each_bound():
     from tapewise.functions import buckets
     assert str(buckets.bucket(F.col("delay"))).count("delay") <= 10
