@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tapewise.functions import key_sieve
-from tapewise.operators import feed
+from tapewise.operators import feed, restated
 from tapewise.plans import reports
 from tapewise.session import holding
 
@@ -45,3 +45,15 @@ def test_the_tape_is_not_sorted_to_meet_the_feed(spark, small_dir, name):
     with holding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = getattr(reports, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
+
+
+def test_a_month_end_copies_only_rows_that_the_feed_names(spark):
+    # A made-up tape of 20 installments, one of them paid late by a made-up event.
+    tape = spark.range(20).selectExpr(
+        "concat('K', id) as contract_id", "1 as installment_no", "date'2025-01-01' as orig_date", "date'2025-10-01' as due_date",
+        "cast(null as date) as pay_date", "10.0D as face", "0.0D as paid", "0.0D as rate", "'P' as product")
+    events = spark.createDataFrame([(1, "K7", 1, "paid", dt.date(2025, 10, 9), 10.0, "pix", dt.datetime(2025, 11, 5))], SCHEMA)
+    days = ["2025-10-31", "2025-11-30", "2025-12-31"]
+    rows = restated._with_payments(tape, events, days).collect()
+    assert [(r.known, r.paid) for r in rows if r.contract_id == "K7"] == [(0, 0.0), (1, 10.0), (2, 10.0), (3, 10.0)]
+    assert len(rows) == 19 + 4
