@@ -14,6 +14,9 @@ from tapewise.operators.feed import KEYS
 
 KEPT, COPY, SUPERSEDED = "kept", "copy", "superseded"
 
+# Words of 64 places in which a contract marks its installment numbers.
+_WORDS = 4
+
 
 def trimmed(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
@@ -46,14 +49,31 @@ def unified(tape: DataFrame, known: DataFrame) -> DataFrame:
             .withColumn("sector", F.coalesce("unified", "sector")).select(tape.columns))
 
 
-def split_repeated(tape: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repeated_installments(tape: DataFrame) -> DataFrame:
+    """(contract_id, installment_no) of every installment that several rows name.
+
+    Contracts are looked at first: one whose rows set fewer places than it has rows may
+    name an installment twice.  Rows are counted by installment for those alone, so
+    that memory grows with the contracts of a tape and not with its rows.
+    """
+    named = tape.where(F.col("contract_id").isNotNull() & F.col("installment_no").isNotNull()).select(*KEYS)
+    place = F.pmod("installment_no", F.lit(64 * _WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    words = [F.bit_or(F.when(F.floor(place / 64) == i, bit)) for i in range(_WORDS)]
+    places = sum((F.coalesce(F.bit_count(w), F.lit(0)) for w in words[1:]), F.coalesce(F.bit_count(words[0]), F.lit(0)))
+    contracts = named.groupBy("contract_id").agg((F.count("*") > places).alias("several")).where("several")
+    candidates, _ = key_sieve.split(named, contracts, ["contract_id"])
+    return candidates.groupBy(*KEYS).agg(F.count("*").alias("n")).where("n > 1").select(*KEYS)
+
+
+def split_repeated(tape: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may have copies or other versions in the tape, and those that surely have none.
 
     A row of the second kind is the only one that names its installment; a row that
     names none may be a copy.  Most rows of a tape thus need no comparison.
+    `repeated` is the stored table of `repeated_installments`.
     """
     named = F.col("contract_id").isNotNull() & F.col("installment_no").isNotNull()
-    repeated = tape.where(named).groupBy(*KEYS).agg(F.count("*").alias("n")).where("n > 1")
     several, others = key_sieve.split(tape, repeated, KEYS)
     return several.union(others.where(~named)), others.where(named)
 

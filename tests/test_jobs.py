@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tapewise.operators import feed, returns, waterfall
+from tapewise.operators import curate, feed, returns, waterfall
 from tapewise.operators.snapshot import SNAPSHOT_COLUMNS
 from tapewise.plans import jobs, reports
 from tapewise.plans.run import PortfolioRun
@@ -152,3 +152,12 @@ def test_curating_compares_only_rows_that_may_repeat(spark, small_dir, tmp_path)
     jobs.curated_tape(spark, small_dir, root=str(tmp_path))
     compared = spark.read.parquet(f"{tmp_path}/curated_tape/compared").count()
     assert 0 < compared < read_tape(spark, small_dir).count() / 5
+
+
+def test_installments_are_counted_only_in_contracts_that_may_repeat_one(spark):
+    rows = [("A", 1), ("A", 1), ("A", 2), ("B", 1), ("B", 257), ("C", None), ("C", None), (None, 1), (None, 1), ("D", -1), ("D", -1), ("D", -1)]
+    rows += [(f"K{i}", n) for i in range(50) for n in range(200)]
+    repeated = curate.repeated_installments(spark.createDataFrame(rows, "contract_id string, installment_no int"))
+    assert {tuple(r) for r in repeated.collect()} == {("A", 1), ("D", -1)}
+    plan = repeated._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [contract_id#") < plan.index("bit_count(")
